@@ -104,20 +104,23 @@ def histogram(table: DataFrame, column: str, bins: int = 10, by=None) -> DataFra
     Bin i holds lo + (i-1)w <= v < lo + i*w with w = (hi - lo) / bins, and the
     last bin also holds hi; when hi = lo every value is in bin 1.  With ``by``
     (a declared factor) the counts are split per level on the same edges.  No
-    rows when the column has no value.
+    rows when the column has no value.  The range comes from one scalar
+    subquery, evaluated once, so the data is read twice: materialize
+    ``table`` first when it is expensive to recompute.
     """
     c = F.col(column).cast("double")
-    stats = table.agg(F.min(c).alias("lo"), F.max(c).alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    width = (hi - lo) / F.lit(float(bins))
+    stats = table.agg(F.struct(F.min(c).alias("lo"), ((F.max(c) - F.min(c)) / F.lit(float(bins))).alias("w")))
+    with_range = table.select("*", stats.scalar().alias("_range"))
+    lo, width = F.col("_range.lo"), F.col("_range.w")
     b = _bin_of(c, lo, width, bins)
+    binned = with_range.select(*([] if by is None else [by.column]), b.alias("_bin"), c.alias("_v"),
+                               lo.alias("_lo"), width.alias("_w"))
     groups = [(None, None)] if by is None else list(zip(by.values, by.labels))
-    aggs, entries = [], []
+    aggs, entries = [F.first("_lo", ignorenulls=True).alias("_lo"), F.first("_w", ignorenulls=True).alias("_w")], []
     for gi, (value, label) in enumerate(groups):
         for i in range(1, bins + 1):
             alias = f"_n_{gi}_{i}"
-            cond = c.isNotNull() & (b == i)
+            cond = F.col("_v").isNotNull() & (F.col("_bin") == i)
             if by is not None:
                 cond = cond & (F.col(by.column) == F.lit(value))
             aggs.append(F.count_if(cond).cast("long").alias(alias))
@@ -131,7 +134,7 @@ def histogram(table: DataFrame, column: str, bins: int = 10, by=None) -> DataFra
                     F.col(alias).alias("row_count"),
                 )
             )
-    summary = table.agg(lo.alias("_lo"), width.alias("_w"), *aggs)
+    summary = binned.agg(*aggs)
     return summary.where(F.col("_lo").isNotNull()).select(F.inline(F.array(*entries)))
 
 

@@ -202,3 +202,161 @@ SELECT * FROM train"""
 BUILD_EVENT_TYPE_TRAINING_TABLES = f"""{_with(series_ctes("events", ["event_type"], time_col="ts",
                                                where="event_type IS NOT NULL"), feature_ctes(["event_type"]))}
 SELECT * FROM train"""
+
+TRIP_FEED_AUDIT = """
+WITH zones AS (SELECT DISTINCT zone_id FROM taxi_zones),
+t AS (SELECT t.*, z.zone_id AS listed FROM taxi_trips t LEFT JOIN zones z ON t.pickup_zone_id = z.zone_id),
+d AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT * FROM taxi_trips)),
+r AS (SELECT COUNT(*) AS n FROM (SELECT trip_id FROM taxi_trips GROUP BY 1 HAVING COUNT(*) > 1))
+SELECT CAST(COUNT(*) AS BIGINT) AS total_rows,
+       CAST(COUNT(*) FILTER (WHERE pickup_datetime IS NULL) AS BIGINT) AS null_pickup_rows,
+       CAST(COUNT(*) FILTER (WHERE pickup_datetime = TIMESTAMP '2000-01-01 00:00:00') AS BIGINT) AS meter_reset_rows,
+       CAST(COUNT(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS BIGINT) AS dropoff_before_pickup_rows,
+       CAST(COUNT(*) FILTER (WHERE pickup_zone_id IS NULL) AS BIGINT) AS null_zone_rows,
+       CAST(COUNT(*) FILTER (WHERE pickup_zone_id IS NOT NULL AND listed IS NULL) AS BIGINT) AS unlisted_zone_rows,
+       CAST(COUNT(*) - (SELECT n FROM d) AS BIGINT) AS repeated_rows,
+       CAST((SELECT n FROM r) AS BIGINT) AS repeated_trip_ids,
+       CAST(COUNT(*) FILTER (WHERE received_at > dropoff_datetime + INTERVAL 1 HOUR) AS BIGINT) AS late_rows
+FROM t"""
+
+REPEATED_TRIP_RECORDS = """
+WITH d AS (SELECT trip_id, COUNT(*) AS c FROM (SELECT DISTINCT * FROM taxi_trips) GROUP BY 1)
+SELECT t.trip_id, CAST(COUNT(*) AS BIGINT) AS n_rows, CAST(ANY_VALUE(d.c) AS BIGINT) AS n_distinct_rows,
+       MIN(received_at) AS first_received_at, MAX(received_at) AS last_received_at
+FROM taxi_trips t JOIN d USING (trip_id)
+GROUP BY t.trip_id HAVING COUNT(*) >= 2"""
+
+_DEDUP = "(SELECT DISTINCT * FROM pickup_forecasts)"
+
+DEDUPLICATE_FORECASTS = f"SELECT * FROM {_DEDUP}"
+
+FORECAST_ERRORS = f"""
+WITH f AS {_DEDUP},
+e AS (SELECT *, CASE WHEN forecasted_pickups IS NOT NULL AND target_pickups IS NOT NULL
+                     THEN forecasted_pickups - target_pickups END AS err,
+             CASE WHEN forecasted_pickups IS NOT NULL AND target_pickups IS NOT NULL
+                  THEN CAST(target_pickups AS DOUBLE) END AS y FROM f)
+SELECT run_id, model_key, model_version, CAST(COUNT(*) AS BIGINT) AS n_scored,
+       CAST(COUNT(err) AS BIGINT) AS n_evaluated,
+       SQRT(AVG(err * err)) AS rmse, AVG(ABS(err)) AS mae,
+       CASE WHEN VAR_POP(y) * COUNT(err) > 0 THEN 1 - SUM(err * err) / (VAR_POP(y) * COUNT(err)) END AS r2
+FROM e GROUP BY ALL"""
+
+FORECAST_ERRORS_BY_TARGET_HOUR = f"""
+WITH f AS {_DEDUP}
+SELECT model_key, model_version, CAST(hour(target_pickup_datetime) AS INTEGER) AS target_hour,
+       CAST(COUNT(*) AS BIGINT) AS n_evaluated,
+       AVG(ABS(forecasted_pickups - target_pickups)) AS mae,
+       SQRT(AVG((forecasted_pickups - target_pickups) ^ 2)) AS rmse
+FROM f WHERE forecasted_pickups IS NOT NULL AND target_pickups IS NOT NULL GROUP BY ALL"""
+
+BACKTEST_AGAINST_ACTUALS = f"""
+WITH f AS (SELECT * FROM {_DEDUP} WHERE forecasted_pickups IS NOT NULL),
+a AS (
+  SELECT f.model_key, f.model_version, f.forecasted_pickups,
+         (SELECT COUNT(*) FROM taxi_trips t
+           WHERE t.pickup_datetime IS NOT NULL
+             AND date_trunc('hour', t.pickup_datetime) = f.target_pickup_datetime
+             AND (f.pickup_zone_id IS NULL OR t.pickup_zone_id = f.pickup_zone_id)) AS actual
+  FROM f)
+SELECT model_key, model_version, CAST(COUNT(*) AS BIGINT) AS n_forecasts,
+       AVG(ABS(forecasted_pickups - actual)) AS mae,
+       SQRT(AVG((forecasted_pickups - actual) ^ 2)) AS rmse,
+       AVG(forecasted_pickups - actual) AS bias
+FROM a GROUP BY ALL"""
+
+LATEST_MODEL_VERSIONS = """
+SELECT registry_id, model_key, version, algorithm, trained_at FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY model_key ORDER BY version DESC, trained_at DESC, registry_id DESC) AS rn
+  FROM model_registry) WHERE rn = 1"""
+
+LOAD_MODEL_BY_KEY = """
+SELECT registry_id, model_key, version, algorithm, trained_at, artifact FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY model_key ORDER BY version DESC, trained_at DESC, registry_id DESC) AS rn
+  FROM model_registry WHERE model_key = 'pickups_gbt') WHERE rn = 1"""
+
+REGISTRY_CONFLICTS = """
+SELECT model_key, version, CAST(COUNT(*) AS BIGINT) AS n_rows, list_sort(list(registry_id)) AS registry_ids
+FROM model_registry GROUP BY ALL HAVING COUNT(*) >= 2"""
+
+PUT_OBJECTS = """
+WITH p AS (SELECT * FROM object_requests WHERE action = 'put'),
+firsts AS (SELECT key, MIN(request_id) AS first_id FROM p WHERE key IS NOT NULL GROUP BY 1)
+SELECT p.request_id, p.key,
+       CASE WHEN p.key IS NULL THEN 'null_key'
+            WHEN NOT EXISTS (SELECT 1 FROM object_store s WHERE s.key = p.key)
+                 AND p.request_id = (SELECT first_id FROM firsts f WHERE f.key = p.key) THEN 'inserted'
+            ELSE 'exists' END AS outcome,
+       CAST(octet_length(p.value) AS BIGINT) AS bytes
+FROM p"""
+
+GET_OBJECTS = """
+SELECT g.request_id, g.key, s.key IS NOT NULL AS found, s.value
+FROM (SELECT * FROM object_requests WHERE action = 'get') g LEFT JOIN object_store s ON g.key = s.key"""
+
+DELETE_OBJECTS = """
+SELECT key, value FROM object_store s
+WHERE NOT EXISTS (SELECT 1 FROM object_requests r WHERE r.action = 'delete' AND r.key = s.key)"""
+
+APPLY_OBJECT_REQUESTS = """
+WITH RECURSIVE
+q AS (SELECT ROW_NUMBER() OVER (ORDER BY request_id) AS step, * FROM object_requests),
+keys AS (SELECT key FROM object_store UNION SELECT key FROM object_requests WHERE key IS NOT NULL),
+state(step, key, present, value) AS (
+  SELECT 0, k.key, s.key IS NOT NULL, s.value FROM keys k LEFT JOIN object_store s ON k.key = s.key
+  UNION ALL
+  SELECT st.step + 1, st.key,
+         CASE WHEN q.key IS DISTINCT FROM st.key THEN st.present
+              WHEN q.action = 'delete' THEN FALSE
+              WHEN q.action = 'put' THEN TRUE
+              ELSE st.present END,
+         CASE WHEN q.key IS DISTINCT FROM st.key THEN st.value
+              WHEN q.action = 'delete' THEN NULL
+              WHEN q.action = 'put' AND NOT st.present THEN q.value
+              ELSE st.value END
+  FROM state st JOIN q ON q.step = st.step + 1)
+SELECT key, value FROM state WHERE step = (SELECT COUNT(*) FROM q) AND present"""
+
+
+NUMERIC_SUMMARY = f"""{_with(_TRAIN)}
+, tr AS (SELECT * FROM train WHERE target_pickup_datetime < TIMESTAMP '2013-04-13 00:00:00')
+SELECT 'target_pickups' AS column_name, AVG(target_pickups) AS mean, STDDEV_SAMP(target_pickups) AS std_dev,
+       CAST(MIN(target_pickups) AS DOUBLE) AS min_value, CAST(MAX(target_pickups) AS DOUBLE) AS max_value,
+       CAST(COUNT(target_pickups) AS BIGINT) AS valid_obs,
+       CAST(COUNT(*) FILTER (WHERE target_pickups IS NULL) AS BIGINT) AS missing_obs
+FROM tr"""
+
+FACTOR_LEVEL_COUNTS = f"""{_with(_TRAIN)}
+, tr AS (SELECT * FROM train WHERE target_pickup_datetime < TIMESTAMP '2013-04-13 00:00:00'),
+lv AS (
+  SELECT 'target_pickup_hour' AS factor, CAST(h AS VARCHAR) AS level, CAST(h AS INTEGER) AS level_index,
+         CAST(h AS INTEGER) AS value FROM range(24) t(h)
+  UNION ALL
+  SELECT 'target_pickup_dw', ['Sunday','Monday','Tuesday','Wednesday','Thursday','Friday','Saturday'][d],
+         CAST(d - 1 AS INTEGER), CAST(d AS INTEGER) FROM range(1, 8) t(d))
+SELECT lv.factor, lv.level, lv.level_index,
+       CAST((SELECT COUNT(*) FROM tr WHERE (CASE lv.factor WHEN 'target_pickup_hour' THEN tr.target_pickup_hour
+                                                    ELSE tr.target_pickup_dw END) = lv.value) AS BIGINT) AS row_count
+FROM lv"""
+
+_HIST = f"""{_with(_TRAIN)}
+, tr AS (SELECT * FROM train WHERE target_pickup_datetime < TIMESTAMP '2013-04-13 00:00:00'),
+st AS (SELECT CAST(MIN(target_pickups) AS DOUBLE) AS lo, (MAX(target_pickups) - MIN(target_pickups)) / 10.0 AS w
+       FROM tr),
+b AS (SELECT tr.*, CASE WHEN st.w = 0 THEN 1
+                        ELSE 1 + (SELECT COUNT(*) FROM range(1, 10) e(i)
+                                  WHERE tr.target_pickups >= st.lo + e.i * st.w) END AS bin
+      FROM tr, st WHERE tr.target_pickups IS NOT NULL),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, st.lo + (i - 1) * st.w AS lower, st.lo + i * st.w AS upper
+         FROM range(1, 11) r(i), st WHERE st.lo IS NOT NULL)"""
+
+LABEL_HISTOGRAM = f"""{_HIST}
+SELECT bins.bin, bins.lower, bins.upper, CAST((SELECT COUNT(*) FROM b WHERE b.bin = bins.bin) AS BIGINT) AS row_count
+FROM bins"""
+
+LABEL_HISTOGRAM_BY_WEEKDAY = f"""{_HIST}
+SELECT CAST(d AS INTEGER) AS target_pickup_dw,
+       ['Sunday','Monday','Tuesday','Wednesday','Thursday','Friday','Saturday'][d] AS dw_label,
+       bins.bin, bins.lower, bins.upper,
+       CAST((SELECT COUNT(*) FROM b WHERE b.bin = bins.bin AND b.target_pickup_dw = d) AS BIGINT) AS row_count
+FROM bins, range(1, 8) t(d)"""
