@@ -37,3 +37,93 @@ def registry_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return registry.conflicts(read_registry(spark, tables)).select(
         "model_key", "version", "n_rows", F.col("registry_ids")
     )
+
+
+# -- training into and scoring from the registry --------------------------------
+
+REGISTERED = "model_registry_appended"
+
+
+def registry_of_record(spark: SparkSession, tables: str) -> DataFrame:
+    """The given registry plus the rows this library appended (which point to saved models)."""
+    from hourcast.plans import store_for
+
+    given = read_registry(spark, tables).withColumn("model_path", F.lit(None).cast("string"))
+    store = store_for(spark)
+    if not store.exists(REGISTERED):
+        return given
+    return given.unionByName(store.read(REGISTERED))
+
+
+def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY) -> DataFrame:
+    """Fit the boosted model on the train split, save it, then append its registry row.
+
+    The model is written first to a fresh folder under the shared folder; only
+    then is the registry row (version = 1 + the key's highest version) added,
+    so a registry row always points to a complete model.  Versions assume a
+    single writer per key; :func:`registry_conflicts` finds violations.
+    """
+    import json
+    import uuid
+
+    from hourcast import HORIZON_HOURS
+    from hourcast.ml import models
+    from hourcast.plans import store_for
+    from hourcast.plans.modelling import fit_on_split
+    from hourcast.session import shared_dir
+
+    reg = registry_of_record(spark, tables)
+    ids = reg.agg(
+        (F.coalesce(F.max(F.when(F.col("model_key") == F.lit(model_key), F.col("version"))), F.lit(0)) + 1)
+        .cast("long").alias("version"),
+        (F.coalesce(F.max("registry_id"), F.lit(0)) + 1).cast("long").alias("registry_id"),
+    ).first()
+    _, train, fit = fit_on_split(spark, tables, "boosted_trees")
+    path = f"{shared_dir(spark)}/models/{model_key}/version-{ids.version}-{uuid.uuid4().hex[:12]}"
+    fit.model.write().save(path)
+    train.unpersist()
+    params = json.dumps({**models.BOOSTED_PARAMS, "horizon_hours": HORIZON_HOURS})
+    row = spark.createDataFrame(
+        [(ids.registry_id, model_key, ids.version, "boosted_trees", fit.train_rows, params, path)],
+        "registry_id bigint, model_key string, version bigint, algorithm string, train_rows bigint, "
+        "params string, model_path string",
+    ).select(
+        "registry_id", "model_key", "version", "algorithm",
+        F.localtimestamp().alias("trained_at"), "train_rows", "params",
+        F.lit(None).cast("binary").alias("artifact"), "model_path",
+    )
+    added = store_for(spark).append_part(REGISTERED, row, tag=f"{model_key}:{ids.version}")
+    return added.select("model_key", "version", "algorithm", "train_rows", "params", "trained_at")
+
+
+TEST_QUERY = "SELECT * FROM pickups_test_split"
+
+
+def load_registered(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY):
+    """The current model of ``model_key`` as a fitted pipeline; raises if it is unknown or opaque."""
+    from pyspark.ml import PipelineModel
+
+    row = registry.model_by_key(registry_of_record(spark, tables), model_key).first()
+    if row.model_path is None:
+        raise registry.UnknownModelKey(f"{model_key} v{row.version} has no loadable model")
+    return row, PipelineModel.load(row.model_path)
+
+
+def score_with_registered_model(spark: SparkSession, tables: str, query: str = TEST_QUERY,
+                                model_key: str = DEFAULT_KEY) -> DataFrame:
+    """Train and register the boosted model, then score a caller's query with it in a fresh session.
+
+    The fresh session sees only the stored split (as the views
+    ``pickups_train_split`` / ``pickups_test_split``) and the registry; the
+    forecasts are appended to ``pickups_score_registered`` by column name, so
+    a second run appends the rows again.
+    """
+    from hourcast.ml import models
+    from hourcast.plans import pickups, store_for
+
+    train_and_register_boosted(spark, tables, model_key)
+    fresh = spark.newSession()
+    pickups.split_train_test(fresh, tables)
+    _, model = load_registered(fresh, tables, model_key)
+    scored = models.predict(model, fresh.sql(query), ["id", "target_pickups"])
+    return store_for(fresh).append_part("pickups_score_registered", scored)

@@ -79,6 +79,12 @@ class TableStore:
         self._write(name, df, "delta", tag)
         return self.read(name)
 
+    def append_part(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
+        """Like :meth:`append`, but returns only the rows this call added."""
+        if self.exists(name):
+            df = df.select(*self.read(name).columns)
+        return self.spark.read.parquet(self._write(name, df, "delta", tag))
+
     def paths(self, name: str) -> list:
         """Folders that make up the current content of a table."""
         commits = self.commits(name)
