@@ -360,3 +360,16 @@ SELECT CAST(d AS INTEGER) AS target_pickup_dw,
        bins.bin, bins.lower, bins.upper,
        CAST((SELECT COUNT(*) FROM b WHERE b.bin = bins.bin AND b.target_pickup_dw = d) AS BIGINT) AS row_count
 FROM bins, range(1, 8) t(d)"""
+
+INGEST_TRIP_FEED = """
+SELECT trip_id, pickup_datetime, received_at, pickup_datetime IS NOT NULL AS accepted,
+       CASE WHEN pickup_datetime IS NULL THEN 'null_pickup' END AS reason
+FROM taxi_trips"""
+
+STREAM_ON_TIME_HOURLY_PICKUPS = """
+SELECT date_trunc('hour', pickup_datetime) AS pickup_datetime,
+       CAST(COUNT(*) FILTER (WHERE received_at < date_trunc('hour', pickup_datetime) + INTERVAL 4 HOUR) AS BIGINT)
+         AS on_time_pickups,
+       CAST(COUNT(*) FILTER (WHERE received_at >= date_trunc('hour', pickup_datetime) + INTERVAL 4 HOUR) AS BIGINT)
+         AS late_pickups
+FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
