@@ -136,15 +136,16 @@ def imputed_hours(spark: SparkSession, tables: str) -> DataFrame:
 def build_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     """The repaired hourly series with its target calendar, stored as ``pickups_by_hour``.
 
-    Also stores the completeness audits of the raw counts and of the filled
-    grid, the two checks a person reads before trusting the series.
+    Also stores ``audit_incomplete_days``: the dates lacking 24 hours in the
+    raw counts (stage ``before_fill``) and in the filled grid (``after_fill``),
+    the two checks a person reads before trusting the series.
     """
     store = store_for(spark)
     c = counts(spark, tables).persist()
     try:
-        store.replace("audit_incomplete_days_before_fill", audits.incomplete_days(c))
-        filled = series.zero_filled(c)
-        store.replace("audit_incomplete_days_after_fill", audits.incomplete_days(filled))
+        before = audits.incomplete_days(c).withColumn("stage", F.lit("before_fill"))
+        after = audits.incomplete_days(series.zero_filled(c)).withColumn("stage", F.lit("after_fill"))
+        store.replace("audit_incomplete_days", before.unionByName(after))
         out = store.replace("pickups_by_hour", series.repaired_series_from_counts(c))
     finally:
         c.unpersist()
