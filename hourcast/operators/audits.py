@@ -25,6 +25,20 @@ def incomplete_days(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def incomplete_observed_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Observed dates with fewer than 24 hours that have an event, in date order.
+
+    Reads the day rows of :func:`hourcast.operators.series.day_rows`: the
+    number of hours with a count equals the number of raw hourly rows.
+    """
+    n = F.size(F.filter("hour_counts", lambda c: c > 0)).cast("long")
+    return (
+        days.select(*keys, "pickup_date", n.alias("hour_count"))
+        .where(F.col("hour_count") != 24)
+        .orderBy(*keys, "pickup_date")
+    )
+
+
 def zero_hours(filled: DataFrame) -> DataFrame:
     """Grid hours whose zero-filled count is 0, before the repair."""
     return filled.where(F.col("pickups") == 0)

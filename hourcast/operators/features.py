@@ -1,10 +1,15 @@
 """Lag features, the look-ahead label and the training table.
 
-All hour-level windows share one specification (series keys, ordered by the
-wall-clock hour number), so the eight hour lags and the label are computed by
-a single sort of the series.  Lags count grid rows, not clock hours; the label
-is matched by time with a range frame of exactly ``horizon`` hours ahead, so a
-hole in the grid gives a NULL label rather than a wrong neighbour.
+All of them are window passes over the repaired series, which is already
+partitioned by its keys: the eight hour lags and the label share one
+specification (series keys, ordered by the wall-clock hour number); the
+daily total is a sum over (keys, date), which the same partitioning
+satisfies; and the day lags are range frames over the date rank.  So the
+training table needs no join and no exchange beyond the series' own.  Lags
+count grid rows (hour lags) or grid dates (day lags), not clock time; the
+label is matched by time with a range frame of exactly ``horizon`` hours
+ahead, so a hole in the grid gives a NULL label rather than a wrong
+neighbour.
 """
 
 from __future__ import annotations
@@ -15,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast import DAY_LAGS, HORIZON_HOURS, HOUR_LAGS
-from hourcast.operators.series import TIME, repaired_series_from_counts, series_window
+from hourcast.operators.series import TIME, repaired_series_from_counts, repaired_series_from_days, series_window
 
 HOUR_LAG_COLUMNS = [f"pickups_hour_lag_{k}" for k in range(HOUR_LAGS + 1)]
 DAY_LAG_COLUMNS = [f"pickups_date_lag_{k}" for k in range(1, DAY_LAGS + 1)]
@@ -60,11 +65,22 @@ def hour_lags(series: DataFrame, keys: Sequence[str] = (), n: int = HOUR_LAGS,
     return series.select("*", *cols)
 
 
-def lag_features(series: DataFrame, keys: Sequence[str] = (), horizon: int | None = None) -> DataFrame:
-    """Hour lags and day lags for every grid hour (the warm-up rows included)."""
-    lagged = hour_lags(series, keys, horizon=horizon)
-    days = day_lags(daily_totals(series, keys), keys)
-    out = lagged.join(days, [*keys, "pickup_date"], "inner")
+def lag_features(series: DataFrame, keys: Sequence[str] = (), horizon: int | None = None,
+                 n_days: int = DAY_LAGS) -> DataFrame:
+    """Hour lags and day lags for every grid hour (the warm-up rows included).
+
+    ``series`` must carry ``hour_number`` and ``date_rank``.  A date's total
+    is the sum of its repaired counts; day lag k is the total of the grid date
+    whose rank is k lower, found with a range frame over the rank.
+    """
+    with_daily = series.withColumn("_daily", F.sum("pickups").over(Window.partitionBy(*keys, "pickup_date")))
+    lagged = hour_lags(with_daily, keys, horizon=horizon)
+    by_rank = Window.partitionBy(*keys).orderBy("date_rank")
+    days = [
+        F.max("_daily").over(by_rank.rangeBetween(-k, -k)).cast("long").alias(f"pickups_date_lag_{k}")
+        for k in range(1, n_days + 1)
+    ]
+    out = lagged.select("*", *days)
     label = ["target_pickups"] if horizon is not None else []
     return out.select(*keys, *FEATURE_COLUMNS, "hour_number", *label)
 
@@ -90,9 +106,16 @@ def training_table(series: DataFrame, keys: Sequence[str] = (), horizon: int = H
     return ids.select(*keys, *TRAINING_COLUMNS)
 
 
+def training_table_from_days(days: DataFrame, keys: Sequence[str] = (),
+                             horizon: int = HORIZON_HOURS) -> DataFrame:
+    """Day rows -> repaired series -> lags -> label -> warm-up trim -> ids."""
+    series = repaired_series_from_days(days, keys, horizon, internal=True)
+    return training_table(series, keys, horizon)
+
+
 def training_table_from_counts(counts: DataFrame, keys: Sequence[str] = (),
                                horizon: int = HORIZON_HOURS) -> DataFrame:
-    """Hourly counts -> repaired series -> lags -> label -> warm-up trim -> ids."""
+    """Hourly counts (``pickup_date, pickup_hour, pickups``) -> the training table."""
     series = repaired_series_from_counts(counts, keys, horizon, internal=True)
     return training_table(series, keys, horizon)
 

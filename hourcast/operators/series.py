@@ -1,15 +1,18 @@
 """From events to a repaired hourly series.
 
 A series is identified by its ``keys`` (empty for one global series) and has
-one row per grid hour.  Only :func:`hourly_counts` touches event-sized data; it
-is a map-side-combined ``groupBy`` so a hot key (one zone with a third of all
-trips) is reduced to one row per hour in every task before the shuffle.
-Everything after it works on series-sized data: at most 24 rows per observed
+one row per grid hour.  Event-sized data is touched once: :func:`day_rows`
+is a single ``groupBy(keys, date)`` whose 24 conditional counts are combined
+map-side, so the shuffle carries at most one row per (series, date) from each
+task, and a hot key (one zone with a third of all trips) is reduced before
+it moves.  Everything after it is series-sized: at most 24 rows per observed
 date and series, whatever the number of events.
 
-Windows are partitioned by the series keys and ordered by hour, so each series
-is processed alone.  With no keys the series is one window partition, whose
-size is bounded by the calendar span (8,760 rows a year), not by the events.
+The grid, the zero fill, the neighbours, the repair, the daily totals, the
+lags and the label are then window passes over one exchange by the series
+keys; each series is processed alone, and no self-join is needed.  With no
+keys the series is a single window partition whose size is bounded by the
+calendar span (8,760 rows a year), not by the events.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from hourcast import HORIZON_HOURS
 from hourcast.functions.calendar import hour_number, hour_start_of, shift_hours
 
 TIME = "pickup_datetime"
+HOURS = range(24)
 
 
 def series_window(keys: Sequence[str], order: str = "hour_number") -> Window:
@@ -51,65 +55,108 @@ def hourly_counts(events: DataFrame, time_col: str = TIME, keys: Sequence[str] =
     )
 
 
-def observed_dates(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def day_rows(events: DataFrame, time_col: str = TIME, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per series and observed date with its 24 hourly event counts.
+
+    Columns: ``*keys, pickup_date, hour_counts`` (array of 24 longs, 0 where
+    the hour has no event).  A single aggregate, combined map-side.
+    """
+    ts = F.col(time_col)
+    hour = F.hour(ts)
+    aggs = [F.count_if(hour == F.lit(h)).alias(f"_h{h}") for h in HOURS]
+    grouped = events.where(ts.isNotNull()).groupBy(*keys, F.to_date(ts).alias("pickup_date")).agg(*aggs)
+    return grouped.select(
+        *keys, "pickup_date", F.array(*[F.col(f"_h{h}").cast("long") for h in HOURS]).alias("hour_counts")
+    )
+
+
+def day_rows_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`day_rows` built from stored hourly counts (``pickup_date, pickup_hour, pickups``)."""
+    aggs = [
+        F.sum(F.when(F.col("pickup_hour") == F.lit(h), F.col("pickups")).otherwise(F.lit(0))).alias(f"_h{h}")
+        for h in HOURS
+    ]
+    grouped = counts.where(F.col("pickups") > 0).groupBy(*keys, "pickup_date").agg(*aggs)
+    return grouped.select(
+        *keys, "pickup_date", F.array(*[F.col(f"_h{h}").cast("long") for h in HOURS]).alias("hour_counts")
+    )
+
+
+def _hour_mask(hour_counts: str = "hour_counts") -> Column:
+    """24-bit mask of the hours with at least one event."""
+    return F.expr(
+        f"aggregate(sequence(0, 23), 0, (acc, h) -> acc | IF(element_at({hour_counts}, h + 1) > 0, shiftleft(1, h), 0))"
+    )
+
+
+def _hours_in(mask: str) -> Column:
+    """The hours 0-23 whose bit is set in an integer mask column."""
+    return F.expr(f"filter(sequence(0, 23), h -> (shiftright({mask}, h) & 1) = 1)")
+
+
+def observed_dates(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct dates with at least one event, per series."""
-    return counts.select(*keys, "pickup_date").distinct()
+    return days.select(*keys, "pickup_date")
 
 
-def observed_hours(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def observed_hours(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct hours of day (0-23) with at least one event on any date, per series."""
-    return counts.select(*keys, "pickup_hour").distinct()
+    mask = days.groupBy(*keys).agg(F.bit_or(_hour_mask()).alias("_mask"))
+    return mask.select(*keys, F.explode(_hours_in("_mask")).alias("pickup_hour"))
 
 
-def hour_grid(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every observed date paired with every observed hour of day, per series.
-
-    Not a min-to-max calendar: a date without events is absent, and so is an
-    hour of day that never occurs.  Each date row is expanded to the 24 hours
-    of the day and kept by a semi-join with the observed hours, a table of at
-    most 24 rows per series, so no cross product is formed.
-    """
-    dates = observed_dates(counts, keys)
-    hours = observed_hours(counts, keys)
-    if not keys:
-        hours = F.broadcast(hours)  # at most 24 rows
-    day = dates.select(*keys, "pickup_date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("pickup_hour"))
-    return day.join(hours, [*keys, "pickup_hour"], "left_semi").select(
-        *keys,
-        hour_start_of("pickup_date", "pickup_hour").alias(TIME),
-        "pickup_date",
-        "pickup_hour",
+def observed_hour_counts(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Observed (non-zero) hourly counts, one row per series and hour with an event."""
+    rows = days.select(*keys, "pickup_date", F.posexplode("hour_counts").alias("pickup_hour", "pickups"))
+    return rows.where(F.col("pickups") > 0).select(
+        *keys, hour_start_of("pickup_date", "pickup_hour").alias(TIME), "pickup_date", "pickup_hour", "pickups"
     )
 
 
-def zero_filled(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The grid with each hour's count (0 when no event) and its grid neighbours.
+def zero_filled(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The hour grid with each hour's count (0 when no event) and its grid neighbours.
 
+    The grid pairs every observed date with every observed hour of day of the
+    series: each date row is expanded to the hours in the series' hour mask
+    (a bit-or over its dates), so no cross product or join is formed.
     ``pickups_hour_lag_1`` / ``pickups_hour_lead_1`` are the zero-filled counts
     of the previous / next grid row in time order (NULL at the ends); they
-    cross midnight and absent dates.
+    cross midnight and absent dates.  ``date_rank`` numbers the series' dates
+    from 1 and ``hour_number`` orders its hours.
     """
-    grid = hour_grid(counts, keys)
-    filled = grid.join(
-        counts.select(*keys, "pickup_date", "pickup_hour", "pickups"),
-        [*keys, "pickup_date", "pickup_hour"],
-        "left",
+    by_date = Window.partitionBy(*keys).orderBy("pickup_date")
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = days.select(
+        *keys,
+        "pickup_date",
+        "hour_counts",
+        F.bit_or(_hour_mask()).over(whole).alias("_mask"),
+        F.row_number().over(by_date).cast("long").alias("date_rank"),
+    )
+    grid = ranked.select(
+        *keys, "pickup_date", "date_rank", "hour_counts", F.explode(_hours_in("_mask")).alias("pickup_hour")
     ).select(
         *keys,
-        TIME,
+        hour_start_of("pickup_date", "pickup_hour").alias(TIME),
         "pickup_date",
         "pickup_hour",
+        "date_rank",
         hour_number("pickup_date", "pickup_hour").alias("hour_number"),
-        F.coalesce(F.col("pickups"), F.lit(0).cast("long")).alias("pickups"),
+        F.element_at("hour_counts", F.col("pickup_hour") + 1).alias("pickups"),
     )
     w = series_window(keys)
-    return filled.select(
+    return grid.select(
         "*",
         F.lag("pickups", 1).over(w).alias("pickups_hour_lag_1"),
         F.lead("pickups", 1).over(w).alias("pickups_hour_lead_1"),
     )
 
 
+def hour_grid(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every observed date paired with every observed hour of day, per series."""
+    return zero_filled(days, keys).select(*keys, TIME, "pickup_date", "pickup_hour")
+
+
 def isolated_zero(col: str = "pickups") -> Column:
     """True for a 0 whose previous and next grid counts are both above 0."""
     return (F.col(col) == 0) & (F.col("pickups_hour_lag_1") > 0) & (F.col("pickups_hour_lead_1") > 0)
@@ -141,25 +188,32 @@ SERIES_COLUMNS = [
     "target_pickup_dw",
     "pickups",
 ]
+INTERNAL_COLUMNS = ["hour_number", "date_rank"]
 
 
-def repaired_series_from_counts(counts: DataFrame, keys: Sequence[str] = (),
-                                horizon: int = HORIZON_HOURS, internal: bool = False) -> DataFrame:
-    """The repaired hourly series built from hourly counts.
+def repaired_series_from_days(days: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON_HOURS,
+                              internal: bool = False) -> DataFrame:
+    """The repaired hourly series built from :func:`day_rows`.
 
     The grid is zero-filled and every isolated zero is replaced by
     ``(previous + next) div 2`` in one pass over the zero-filled neighbours;
     runs of zeros, and zeros in the first or last row, stay 0.  With
-    ``internal`` the helper column ``hour_number`` is kept for later windows.
+    ``internal`` the ordering helpers ``hour_number`` and ``date_rank`` are
+    kept for later windows.
     """
-    filled = zero_filled(counts, keys)
-    repaired = filled.select(*keys, TIME, "pickup_date", "hour_number", repaired_count().alias("pickups"))
+    filled = zero_filled(days, keys)
+    repaired = filled.select(*keys, TIME, "pickup_date", *INTERNAL_COLUMNS, repaired_count().alias("pickups"))
     out = with_target_calendar(repaired, horizon)
-    cols = [*keys, *SERIES_COLUMNS] + (["hour_number"] if internal else [])
-    return out.select(*cols)
+    return out.select(*keys, *SERIES_COLUMNS, *(INTERNAL_COLUMNS if internal else []))
+
+
+def repaired_series_from_counts(counts: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON_HOURS,
+                                internal: bool = False) -> DataFrame:
+    """The repaired series from hourly counts (``pickup_date, pickup_hour, pickups``)."""
+    return repaired_series_from_days(day_rows_from_counts(counts, keys), keys, horizon, internal)
 
 
 def repaired_series(events: DataFrame, time_col: str = TIME, keys: Sequence[str] = (),
-                    horizon: int = HORIZON_HOURS) -> DataFrame:
-    """Events -> hourly counts -> grid -> zero fill -> isolated-zero repair -> target calendar."""
-    return repaired_series_from_counts(hourly_counts(events, time_col, keys), keys, horizon)
+                    horizon: int = HORIZON_HOURS, internal: bool = False) -> DataFrame:
+    """Events -> day rows -> grid -> zero fill -> isolated-zero repair -> target calendar."""
+    return repaired_series_from_days(day_rows(events, time_col, keys), keys, horizon, internal)

@@ -42,8 +42,13 @@ def counts(spark: SparkSession, tables: str) -> DataFrame:
     return series.hourly_counts(trips(spark, tables))
 
 
+def days(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per observed date with its 24 hourly trip counts (one pass over the feed)."""
+    return series.day_rows(trips(spark, tables))
+
+
 def repaired(spark: SparkSession, tables: str, internal: bool = False) -> DataFrame:
-    return series.repaired_series_from_counts(counts(spark, tables), internal=internal)
+    return series.repaired_series_from_days(days(spark, tables), internal=internal)
 
 
 # -- observed hours -----------------------------------------------------------
@@ -76,12 +81,12 @@ def borough_hourly_pickup_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def observed_pickup_dates(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct wall-clock dates with at least one pickup."""
-    return series.observed_dates(counts(spark, tables))
+    return series.observed_dates(days(spark, tables))
 
 
 def observed_pickup_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct hours of day (0-23) with at least one pickup on any date."""
-    return series.observed_hours(counts(spark, tables))
+    return series.observed_hours(days(spark, tables))
 
 
 def hourly_count_quantiles(spark: SparkSession, tables: str) -> DataFrame:
@@ -102,17 +107,17 @@ def hourly_count_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def incomplete_days_before_fill(spark: SparkSession, tables: str) -> DataFrame:
     """Observed dates that lack a count for some of the 24 hours."""
-    return audits.incomplete_days(counts(spark, tables))
+    return audits.incomplete_observed_days(days(spark, tables))
 
 
 def hour_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Every observed date paired with every observed hour of day."""
-    return series.hour_grid(counts(spark, tables))
+    return series.hour_grid(days(spark, tables))
 
 
 def zero_filled_pickups(spark: SparkSession, tables: str) -> DataFrame:
     """The grid with zero-filled counts and each hour's previous and next counts."""
-    f = series.zero_filled(counts(spark, tables))
+    f = series.zero_filled(days(spark, tables))
     return f.select(series.TIME, "pickup_date", "pickups", "pickups_hour_lag_1", "pickups_hour_lead_1")
 
 
@@ -128,7 +133,7 @@ def zero_pickup_hours(spark: SparkSession, tables: str) -> DataFrame:
 
 def imputed_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Grid hours the isolated-zero rule changes, with their neighbours and new value."""
-    return audits.imputed_hours(series.zero_filled(counts(spark, tables)))
+    return audits.imputed_hours(series.zero_filled(days(spark, tables)))
 
 
 # -- the repaired series and its features --------------------------------------
@@ -141,15 +146,11 @@ def build_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     the two checks a person reads before trusting the series.
     """
     store = store_for(spark)
-    c = counts(spark, tables).persist()
-    try:
-        before = audits.incomplete_days(c).withColumn("stage", F.lit("before_fill"))
-        after = audits.incomplete_days(series.zero_filled(c)).withColumn("stage", F.lit("after_fill"))
-        store.replace("audit_incomplete_days", before.unionByName(after))
-        out = store.replace("pickups_by_hour", series.repaired_series_from_counts(c))
-    finally:
-        c.unpersist()
-    return out
+    d = days(spark, tables).checkpoint()
+    before = audits.incomplete_observed_days(d).withColumn("stage", F.lit("before_fill"))
+    after = audits.incomplete_days(series.zero_filled(d)).withColumn("stage", F.lit("after_fill"))
+    store.replace("audit_incomplete_days", before.unionByName(after))
+    return store.replace("pickups_by_hour", series.repaired_series_from_days(d))
 
 
 def lookup_pickup_hour(spark: SparkSession, tables: str, at: str = DST_HOUR) -> DataFrame:
@@ -242,8 +243,7 @@ def build_zone_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_zone_training_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The training table of every pickup zone, stored as ``zone_pickups_train``."""
-    c = series.hourly_counts(zone_trips(spark, tables), keys=ZONE)
-    s = series.repaired_series_from_counts(c, ZONE, internal=True)
+    s = series.repaired_series(zone_trips(spark, tables), keys=ZONE, internal=True)
     return store_for(spark).replace("zone_pickups_train", training_table(s, ZONE))
 
 
@@ -260,14 +260,12 @@ def build_event_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_event_training_table(spark: SparkSession, tables: str) -> DataFrame:
     """The training table of the shared event stream (``ts`` as pickup time)."""
-    s = series.repaired_series_from_counts(series.hourly_counts(_events(spark, tables)), internal=True)
-    return training_table(s)
+    return training_table(series.repaired_series(_events(spark, tables), internal=True))
 
 
 def build_event_type_training_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The training table of every event type, each type as if it were the whole input."""
     ev = _events(spark, tables).where(F.col("event_type").isNotNull())
     keys = ["event_type"]
-    s = series.repaired_series_from_counts(series.hourly_counts(ev, keys=keys), keys, internal=True)
-    return training_table(s, keys)
+    return training_table(series.repaired_series(ev, keys=keys, internal=True), keys)
 

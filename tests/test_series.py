@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from fixtures import TS_SCHEMA, nine_day_times, nine_days
 from hourcast.operators import audits, series
-from hourcast.operators.features import TRAINING_COLUMNS, daily_totals, training_table_from_counts
+from hourcast.operators.features import (
+    TRAINING_COLUMNS,
+    daily_totals,
+    training_table_from_counts,
+    training_table_from_days,
+)
 
 GOLDEN = {
     1: (dt.datetime(2013, 3, 10, 0), 5, 1, [8, 30, 29, 28, 27, 26, 25, 24], [444, 420, 396, 372, 321, 324, 299], 13),
@@ -24,7 +29,7 @@ GOLDEN = {
 
 
 def table_of(df, keys=()):
-    return training_table_from_counts(series.hourly_counts(df, keys=keys), keys)
+    return training_table_from_days(series.day_rows(df, keys=keys), keys)
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
@@ -50,7 +55,9 @@ def test_golden_training_rows(spark, zone):
 def test_golden_series_counts_and_repairs(spark):
     counts = series.hourly_counts(nine_days(spark))
     assert counts.count() == 212
-    rep = series.repaired_series_from_counts(counts)
+    days = series.day_rows(nine_days(spark))
+    assert series.observed_hour_counts(days).count() == 212
+    rep = series.repaired_series_from_days(days)
     assert rep.count() == 216
     daily = [r.pickups for r in daily_totals(rep).orderBy("pickup_date").collect()]
     assert daily == [299, 324, 321, 372, 396, 420, 444, 469, 492]
@@ -60,7 +67,7 @@ def test_golden_series_counts_and_repairs(spark):
     assert vals[dt.datetime(2013, 3, 10, 2)] == 10  # (9 + 12) div 2 in the skipped DST hour
     found = audits.lookup_hour(rep, "2013-03-10 02:00:00").collect()
     assert [r.pickups for r in found] == [10]
-    imputed = audits.imputed_hours(series.zero_filled(counts)).collect()
+    imputed = audits.imputed_hours(series.zero_filled(days)).collect()
     assert [(r.pickup_datetime, r.previous_pickups, r.next_pickups, r.pickups) for r in imputed] == [
         (dt.datetime(2013, 3, 10, 2), 9, 12, 10)
     ]
@@ -68,21 +75,23 @@ def test_golden_series_counts_and_repairs(spark):
 
 def test_incomplete_days_before_and_after_fill(spark):
     counts = series.hourly_counts(nine_days(spark))
+    days = series.day_rows(nine_days(spark))
     before = [(r.pickup_date, r.hour_count) for r in audits.incomplete_days(counts).collect()]
     assert before == [(dt.date(2013, 3, 3), 23), (dt.date(2013, 3, 5), 22), (dt.date(2013, 3, 10), 23)]
-    assert audits.incomplete_days(series.zero_filled(counts)).count() == 0
+    assert [tuple(r) for r in audits.incomplete_observed_days(days).collect()] == before
+    assert audits.incomplete_days(series.zero_filled(days)).count() == 0
 
 
 def test_removing_a_day_skips_it(spark):
     ev = nine_days(spark, skip_day=3)
-    counts = series.hourly_counts(ev)
-    assert series.repaired_series_from_counts(counts).count() == 192
+    days = series.day_rows(ev)
+    assert series.repaired_series_from_days(days).count() == 192
     t = table_of(ev)
     assert t.count() == 24
     assert t.agg(F.min("pickup_date")).first()[0] == dt.date(2013, 3, 11)
     from hourcast.operators.features import hour_lags, lag_features
 
-    s = series.repaired_series_from_counts(counts, internal=True)
+    s = series.repaired_series_from_days(days, internal=True)
     row = lag_features(s).where(F.col("pickup_datetime") == F.lit("2013-03-07 00:00:00").cast("timestamp_ntz"))
     r = row.first()
     assert r.pickups_hour_lag_1 == 26 and r.pickups_date_lag_1 == 321
@@ -91,7 +100,7 @@ def test_removing_a_day_skips_it(spark):
 
 def test_removing_an_hour_everywhere(spark):
     ev = nine_days(spark, skip_hour=4)
-    assert series.repaired_series_from_counts(series.hourly_counts(ev)).count() == 207
+    assert series.repaired_series_from_days(series.day_rows(ev)).count() == 207
     t = table_of(ev)
     assert t.count() == 46
     assert t.where(F.col("target_pickups").isNull()).count() == 6
@@ -105,6 +114,13 @@ def test_short_or_empty_input_gives_empty_table_with_schema(spark):
     assert empty.count() == 0 and empty.columns == TRAINING_COLUMNS
 
 
+def test_counts_path_equals_events_path(spark):
+    ev = nine_days(spark, skip_hour=4)
+    a = sorted(map(tuple, table_of(ev).collect()))
+    b = sorted(map(tuple, training_table_from_counts(series.hourly_counts(ev)).collect()))
+    assert a == b
+
+
 def test_null_times_are_ignored(spark):
     rows = nine_day_times() + [(None,)] * 7
     a = table_of(spark.createDataFrame(rows, TS_SCHEMA)).collect()
@@ -126,6 +142,8 @@ def test_each_series_equals_its_own_run(spark):
 def test_hourly_count_scan_reads_only_the_time_column(spark, tmp_path):
     path = str(tmp_path / "feed")
     nine_days(spark).withColumn("other", F.lit("x")).write.parquet(path)
-    plan = series.hourly_counts(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    table = table_of(spark.read.parquet(path))
+    plan = table._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz>" in plan
+    assert plan.count("FileScan") == 1  # the events are read once
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
