@@ -88,7 +88,7 @@ def final_store(store: DataFrame, requests: DataFrame) -> DataFrame:
     return kept.unionByName(new_rows)
 
 
-def replay_queue(store: DataFrame, requests: DataFrame) -> DataFrame:
+def replay_queue(store: DataFrame, requests: DataFrame, block: int = 1 << 20) -> DataFrame:
     """Every request with its effect when the queue is applied in request_id order.
 
     Columns: request_id, action, key, outcome ('inserted', 'exists',
@@ -96,11 +96,25 @@ def replay_queue(store: DataFrame, requests: DataFrame) -> DataFrame:
     payload as of its turn).  Deletes split each key's requests into segments;
     segment 0 starts from the stored state, later ones from an absent key, and
     within a segment only its first put can insert.
+
+    A request's segment is the number of earlier deletes of its key.  So that
+    a key holding a large share of the queue is not ordered in one task, each
+    key's requests are cut into blocks of ``block`` consecutive request ids:
+    deletes are counted per (key, block) by an aggregate, summed over the
+    preceding blocks of the key (a window over block counts, one row per
+    block), and only then ordered within each (key, block).
     """
-    keyed = requests.where(F.col("key").isNotNull()).select("request_id", "action", "key")
-    w = Window.partitionBy("key").orderBy("request_id")
+    keyed = requests.where(F.col("key").isNotNull()).select(
+        "request_id", "action", "key", (F.col("request_id") / F.lit(block)).cast("long").alias("_block")
+    )
     is_delete = (F.col("action") == "delete").cast("int")
-    seg = keyed.withColumn("_seg", F.sum(is_delete).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_block = keyed.groupBy("key", "_block").agg(F.sum(is_delete).alias("_n_del"))
+    blocks = Window.partitionBy("key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        "key", "_block", F.coalesce(F.sum("_n_del").over(blocks), F.lit(0)).alias("_before")
+    )
+    w = Window.partitionBy("key", "_block").orderBy("request_id").rowsBetween(Window.unboundedPreceding, 0)
+    seg = keyed.join(offsets, ["key", "_block"]).withColumn("_seg", F.col("_before") + F.sum(is_delete).over(w))
     seg = seg.withColumn("_prev_seg", F.col("_seg") - is_delete)
     first_put = (
         seg.where(F.col("action") == "put")

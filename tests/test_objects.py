@@ -54,9 +54,10 @@ def test_queue_matches_simulation(spark, seed):
     final, effects = simulate(store, reqs)
     got = {row.key: bytes(row.value) for row in objects.final_store(s, r).collect()}
     assert got == final
-    replay = {row.request_id: (row.outcome, None if row.value is None else bytes(row.value))
-              for row in objects.replay_queue(s, r).collect()}
-    assert replay == effects
+    for block in (1 << 20, 7):  # one block per key, and keys cut into many blocks
+        replay = {row.request_id: (row.outcome, None if row.value is None else bytes(row.value))
+                  for row in objects.replay_queue(s, r, block=block).collect()}
+        assert replay == effects
 
 
 def test_puts_and_gets_against_the_stored_state(spark):
