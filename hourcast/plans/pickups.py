@@ -269,3 +269,19 @@ def build_event_type_training_tables(spark: SparkSession, tables: str) -> DataFr
     keys = ["event_type"]
     return training_table(series.repaired_series(ev, keys=keys, internal=True), keys)
 
+
+
+def weekly_pickup_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Average repaired pickups per weekday (Sunday 1) and hour of day: the seasonal shape the models learn.
+
+    One row per weekday and hour present in the grid: the number of grid
+    hours, their mean and their maximum repaired count.
+    """
+    s = repaired(spark, tables)
+    return s.groupBy(
+        F.dayofweek(series.TIME).alias("pickup_dw"), F.hour(series.TIME).alias("pickup_hour")
+    ).agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.avg("pickups").alias("mean_pickups"),
+        F.max("pickups").alias("max_pickups"),
+    )

@@ -373,3 +373,19 @@ SELECT date_trunc('hour', pickup_datetime) AS pickup_datetime,
        CAST(COUNT(*) FILTER (WHERE received_at >= date_trunc('hour', pickup_datetime) + INTERVAL 4 HOUR) AS BIGINT)
          AS late_pickups
 FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
+
+WEEKLY_PICKUP_PROFILE = f"""{_with(_SERIES)}
+SELECT CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS pickup_dw, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+       CAST(COUNT(*) AS BIGINT) AS n_hours, AVG(pickups) AS mean_pickups, MAX(pickups) AS max_pickups
+FROM repaired GROUP BY ALL"""
+
+FORECAST_ERRORS_BY_ZONE = f"""
+WITH f AS {_DEDUP},
+e AS (SELECT *, CASE WHEN forecasted_pickups IS NOT NULL AND target_pickups IS NOT NULL
+                     THEN forecasted_pickups - target_pickups END AS err,
+             CASE WHEN forecasted_pickups IS NOT NULL AND target_pickups IS NOT NULL
+                  THEN CAST(target_pickups AS DOUBLE) END AS y FROM f)
+SELECT model_key, model_version, pickup_zone_id, CAST(COUNT(err) AS BIGINT) AS n_evaluated,
+       SQRT(AVG(err * err)) AS rmse, AVG(ABS(err)) AS mae,
+       CASE WHEN VAR_POP(y) * COUNT(err) > 0 THEN 1 - SUM(err * err) / (VAR_POP(y) * COUNT(err)) END AS r2
+FROM e GROUP BY ALL"""

@@ -62,6 +62,8 @@ JOBS = [
     (hourly.stream_hourly_pickups, sql.HOURLY_PICKUP_COUNTS),
     (hourly.stream_zone_hourly_pickups, sql.ZONE_HOURLY_PICKUP_COUNTS),
     (hourly.stream_on_time_hourly_pickups, sql.STREAM_ON_TIME_HOURLY_PICKUPS),
+    (pickups.weekly_pickup_profile, sql.WEEKLY_PICKUP_PROFILE),
+    (quality.forecast_errors_by_zone, sql.FORECAST_ERRORS_BY_ZONE),
 ]
 
 SCALES = ["sf0.001", "odd"]
