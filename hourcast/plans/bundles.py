@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.plans import store_for
-from hourcast.session import shared_dir
+from hourcast.session import materialize, shared_dir
 
 MANIFEST = "bundles"
 
@@ -70,8 +70,8 @@ def save_and_load_bundle(spark: SparkSession, tables: str) -> DataFrame:
     from hourcast.ml import models
     from hourcast.plans import pickups
 
-    hourly = pickups.repaired(spark, tables).checkpoint()
-    table = pickups.training(spark, tables).checkpoint()
+    hourly = materialize(pickups.repaired(spark, tables))
+    table = materialize(pickups.training(spark, tables))
     fit = models.fit_linear(models.fit_rows(table))
     key = "pickups_bundle"
     save_bundle(spark, key, {"hourly": hourly, "training": table, "linear_model": fit.model})

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from hourcast.ml import design, models
 from hourcast.plans import store_for
 from hourcast.plans.pickups import DEFAULT_CUTOFF, splits, training
+from hourcast.session import materialize
 
 SCORE_SCHEMA = "split string, id bigint, target_pickups bigint, forecasted_pickups double"
 
 
 def prepared_split(spark: SparkSession, tables: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The train/test split of the training table, materialized in the shared folder."""
-    return splits(spark, tables, cutoff).checkpoint()
+    return materialize(splits(spark, tables, cutoff))
 
 
 def train_fit_rows(split: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def batch_forecast_next_hours(spark: SparkSession, tables: str) -> DataFrame:
     The boosted model is fitted on every labelled, complete row of the
     training table; the rows without a label are the real forecasts.
     """
-    table = training(spark, tables).checkpoint()
+    table = materialize(training(spark, tables))
     train = models.fit_rows(table).persist()
     fit = models.fit_boosted(train)
     pending = table.where(F.col(design.LABEL).isNull())

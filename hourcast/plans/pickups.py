@@ -23,6 +23,7 @@ from hourcast.operators.features import (
     training_table,
 )
 from hourcast.plans import store_for, table_path
+from hourcast.session import materialize
 from hourcast.sources.tables import read_trips
 
 DEFAULT_CUTOFF = "2013-04-13 00:00:00"
@@ -146,7 +147,7 @@ def build_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     the two checks a person reads before trusting the series.
     """
     store = store_for(spark)
-    d = days(spark, tables).checkpoint()
+    d = materialize(days(spark, tables))
     before = audits.incomplete_observed_days(d).withColumn("stage", F.lit("before_fill"))
     after = audits.incomplete_days(series.zero_filled(d)).withColumn("stage", F.lit("after_fill"))
     store.replace("audit_incomplete_days", before.unionByName(after))

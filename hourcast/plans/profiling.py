@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import profile
 from hourcast.plans.pickups import DEFAULT_CUTOFF, splits
+from hourcast.session import materialize
 
 
 def train_rows(spark: SparkSession, tables: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -16,7 +17,7 @@ def train_rows(spark: SparkSession, tables: str, cutoff: str = DEFAULT_CUTOFF) -
     the series-sized train rows are materialized instead of re-deriving them
     from the trip feed each time.
     """
-    return splits(spark, tables, cutoff).where(F.col("split") == "train").drop("split").checkpoint()
+    return materialize(splits(spark, tables, cutoff).where(F.col("split") == "train").drop("split"))
 
 
 def variable_info(spark: SparkSession, tables: str) -> DataFrame:

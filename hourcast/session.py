@@ -26,3 +26,16 @@ def shared_dir(spark: SparkSession) -> str:
             "to a location every executor can reach"
         )
     return ckpt.rstrip("/") + "/hourcast"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing its plan once.
+
+    ``DataFrame.checkpoint`` runs the plan for its count and again for the
+    write; caching first makes the write read the cached blocks, and the
+    cache is dropped once the checkpoint files exist.
+    """
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
