@@ -389,3 +389,41 @@ SELECT model_key, model_version, pickup_zone_id, CAST(COUNT(err) AS BIGINT) AS n
        SQRT(AVG(err * err)) AS rmse, AVG(ABS(err)) AS mae,
        CASE WHEN VAR_POP(y) * COUNT(err) > 0 THEN 1 - SUM(err * err) / (VAR_POP(y) * COUNT(err)) END AS r2
 FROM e GROUP BY ALL"""
+
+_TABLE_TYPES = (
+    [("id", "bigint")]
+    + [("pickup_datetime", "timestamp_ntz"), ("pickup_date", "date"), ("target_pickup_datetime", "timestamp_ntz"),
+       ("target_pickup_hour", "factor"), ("target_pickup_dw", "factor")]
+    + [(f"pickups_hour_lag_{i}", "bigint") for i in range(8)]
+    + [(f"pickups_date_lag_{i}", "bigint") for i in DAY_LAGS]
+    + [("target_pickups", "bigint")]
+)
+_LEVELS = {
+    "target_pickup_hour": "[" + ", ".join(f"'{h}'" for h in range(24)) + "]",
+    "target_pickup_dw": "['Sunday', 'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday']",
+}
+
+
+def _variable_rows() -> str:
+    parts = []
+    for split in ("train", "test"):
+        for pos, (name, kind) in enumerate(_TABLE_TYPES, start=1):
+            ranged = kind == "bigint"
+            low = f"CAST(MIN({name}) AS DOUBLE)" if ranged else "CAST(NULL AS DOUBLE)"
+            high = f"CAST(MAX({name}) AS DOUBLE)" if ranged else "CAST(NULL AS DOUBLE)"
+            levels = _LEVELS.get(name, "CAST(NULL AS VARCHAR[])")
+            parts.append(
+                f"SELECT '{split}' AS split, '{name}' AS column_name, {pos} AS position, '{kind}' AS data_type, "
+                f"{levels} AS levels, {low} AS low, {high} AS high"
+                + (f" FROM s WHERE split = '{split}'" if ranged else "")
+            )
+    return "\nUNION ALL ".join(parts)
+
+
+VARIABLE_INFO = f"""{_with(_TRAIN)}
+, s AS (
+  SELECT CASE WHEN target_pickup_datetime < TIMESTAMP '2013-04-13 00:00:00' THEN 'train' ELSE 'test' END AS split, *
+  FROM train
+  WHERE target_pickup_datetime < TIMESTAMP '2013-04-13 00:00:00'
+     OR pickup_datetime >= TIMESTAMP '2013-04-13 00:00:00')
+{_variable_rows()}"""

@@ -1,6 +1,7 @@
 """Each job against its reference SQL, run in DuckDB over the same tables."""
 
 import glob
+import math
 import os
 
 import duckdb
@@ -52,6 +53,7 @@ JOBS = [
     (objects.get_objects, sql.GET_OBJECTS),
     (objects.delete_objects, sql.DELETE_OBJECTS),
     (objects.apply_object_requests, sql.APPLY_OBJECT_REQUESTS),
+    (profiling.variable_info, sql.VARIABLE_INFO),
     (profiling.numeric_summary, sql.NUMERIC_SUMMARY),
     (profiling.factor_level_counts, sql.FACTOR_LEVEL_COUNTS),
     (profiling.label_histogram, sql.LABEL_HISTOGRAM),
@@ -100,3 +102,22 @@ def test_gappy_event_type_series(spark, data_dir, duck):
     assert ok, msg
     purchase = [r for r in got if r[0] == "purchase"]
     assert len(purchase) == 552 and sum(r[-1] is None for r in purchase) == 5
+
+
+def test_quantiles_within_rank_error(spark, data_dir, duck):
+    tables = os.path.join(data_dir, "sf0.001")
+    got = {r.pickup_zone_id: r for r in pickups.hourly_count_quantiles(spark, tables).collect()}
+    counts = duck["sf0.001"].sql(sql.ZONE_HOURLY_PICKUP_COUNTS).fetchall()
+    by_zone = {}
+    for zone, _, n in counts:
+        by_zone.setdefault(zone, []).append(n)
+    assert set(got) == set(by_zone)
+    for zone, values in by_zone.items():
+        values.sort()
+        n = len(values)
+        r = got[zone]
+        assert r.n_hours == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9, (zone, q)
