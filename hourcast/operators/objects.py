@@ -45,6 +45,28 @@ def apply_puts(store: DataFrame, outcomes: DataFrame) -> DataFrame:
     return store.select("key", "value").unionByName(inserted)
 
 
+def files_as_objects(files: DataFrame, key_from: str = "name") -> DataFrame:
+    """Rows of the ``binaryFile`` source as (key, value) objects.
+
+    ``key_from`` is 'name' (the file name) or 'path' (the full path).
+    """
+    key = F.element_at(F.split("path", "/"), -1) if key_from == "name" else F.col("path")
+    return files.select(key.alias("key"), F.col("content").alias("value"))
+
+
+def put_new(store: DataFrame, objects: DataFrame) -> tuple:
+    """Split candidate objects into (rows to add, rejected rows) against the store's keys.
+
+    A key already stored, a NULL key, or a key given twice among the
+    candidates is rejected: keys stay unique.
+    """
+    repeated = objects.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
+    fresh = objects.where(F.col("key").isNotNull()).join(store.select("key"), "key", "left_anti")
+    fresh = fresh.join(repeated, "key", "left_anti")
+    rejected = objects.join(fresh.select("key"), "key", "left_anti")
+    return fresh.select("key", "value"), rejected.select("key", "value")
+
+
 def get_payloads(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Each queued get with the stored payload of its key (NULL key: not found)."""
     gets = _action(requests, "get").select("request_id", "key")

@@ -48,3 +48,27 @@ def apply_object_requests(spark: SparkSession, tables: str) -> DataFrame:
     out = store_for(spark)
     out.replace("object_request_log", objects.replay_queue(store, requests))
     return out.replace("object_store", objects.final_store(store, requests))
+
+
+def put_files(spark: SparkSession, pattern: str, table: str = "object_store", key_from: str = "name",
+              base: DataFrame | None = None) -> DataFrame:
+    """Insert files matching ``pattern`` as keyed binary rows of the stored object table.
+
+    Files are read with the ``binaryFile`` source (one row per file, in
+    parallel); keys that already exist, or that occur twice, are rejected and
+    returned.  ``base`` is the store to start from when the table has not
+    been written yet.
+    """
+    from pyspark.sql import functions as F
+
+    out = store_for(spark)
+    current = out.read(table) if out.exists(table) else (
+        base if base is not None else spark.createDataFrame([], OBJECT_STORE_SCHEMA)
+    )
+    files = spark.read.format("binaryFile").load(pattern)
+    new, rejected = objects.put_new(current, objects.files_as_objects(files, key_from))
+    if out.exists(table):
+        out.append(table, new)
+    else:
+        out.replace(table, current.unionByName(new))
+    return rejected.select("key", F.length("value").cast("long").alias("bytes"))

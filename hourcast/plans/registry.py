@@ -55,8 +55,8 @@ def registry_of_record(spark: SparkSession, tables: str) -> DataFrame:
     return given.unionByName(store.read(REGISTERED))
 
 
-def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY) -> DataFrame:
-    """Fit the boosted model on the train split, save it, then append its registry row.
+def register_model(spark: SparkSession, tables: str, fit, model_key: str, params: dict) -> DataFrame:
+    """Save a fitted pipeline, then append its registry row as the key's next version.
 
     The model is written first to a fresh folder under the shared folder; only
     then is the registry row (version = 1 + the key's highest version) added,
@@ -66,10 +66,7 @@ def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str
     import json
     import uuid
 
-    from hourcast import HORIZON_HOURS
-    from hourcast.ml import models
     from hourcast.plans import store_for
-    from hourcast.plans.modelling import fit_on_split
     from hourcast.session import shared_dir
 
     reg = registry_of_record(spark, tables)
@@ -78,13 +75,10 @@ def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str
         .cast("long").alias("version"),
         (F.coalesce(F.max("registry_id"), F.lit(0)) + 1).cast("long").alias("registry_id"),
     ).first()
-    _, train, fit = fit_on_split(spark, tables, "boosted_trees")
     path = f"{shared_dir(spark)}/models/{model_key}/version-{ids.version}-{uuid.uuid4().hex[:12]}"
     fit.model.write().save(path)
-    train.unpersist()
-    params = json.dumps({**models.BOOSTED_PARAMS, "horizon_hours": HORIZON_HOURS})
     row = spark.createDataFrame(
-        [(ids.registry_id, model_key, ids.version, "boosted_trees", fit.train_rows, params, path)],
+        [(ids.registry_id, model_key, ids.version, fit.algorithm, fit.train_rows, json.dumps(params), path)],
         "registry_id bigint, model_key string, version bigint, algorithm string, train_rows bigint, "
         "params string, model_path string",
     ).select(
@@ -92,7 +86,18 @@ def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str
         F.localtimestamp().alias("trained_at"), "train_rows", "params",
         F.lit(None).cast("binary").alias("artifact"), "model_path",
     )
-    added = store_for(spark).append_part(REGISTERED, row, tag=f"{model_key}:{ids.version}")
+    return store_for(spark).append_part(REGISTERED, row, tag=f"{model_key}:{ids.version}")
+
+
+def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY) -> DataFrame:
+    """Fit the boosted model on the train split and store it as the key's next registry version."""
+    from hourcast import HORIZON_HOURS
+    from hourcast.ml import models
+    from hourcast.plans.modelling import fit_on_split
+
+    _, train, fit = fit_on_split(spark, tables, "boosted_trees")
+    train.unpersist()
+    added = register_model(spark, tables, fit, model_key, {**models.BOOSTED_PARAMS, "horizon_hours": HORIZON_HOURS})
     return added.select("model_key", "version", "algorithm", "train_rows", "params", "trained_at")
 
 

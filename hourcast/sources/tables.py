@@ -65,3 +65,25 @@ def stage_view(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
         df = df.persist()
     df.createOrReplaceTempView(name)
     return df
+
+
+def read_database(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
+                  lower: int | None = None, upper: int | None = None, partitions: int | None = None,
+                  fetchsize: int = 5000, **options) -> DataFrame:
+    """A database table through JDBC, read in parallel slices of ``partition_column``.
+
+    ``fetchsize`` is the number of rows per round trip (the batch size the
+    original readers used).  Connection options such as ``user``,
+    ``password`` or ``driver`` come from the caller; nothing is hard-coded.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("fetchsize", fetchsize)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower)
+            .option("upperBound", upper)
+            .option("numPartitions", partitions)
+        )
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load()

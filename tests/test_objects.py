@@ -94,3 +94,18 @@ def test_bytes_round_trip_and_repeated_key_is_rejected(spark):
     assert after == {"k": payload, "new": b""}
     deleted = objects.delete_keys(s, spark.createDataFrame([(4, "delete", "K", None, None)], REQUESTS))
     assert [row.key for row in deleted.collect()] == ["k"]
+
+
+def test_files_become_keyed_rows_and_existing_keys_are_rejected(spark, tmp_path):
+
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "a.bin").write_bytes(bytes(range(256)))
+    (folder / "b.bin").write_bytes(b"new")  # binaryFile yields no row for an empty file
+    store = spark.createDataFrame([("b.bin", b"old")], STORE)
+    files = spark.read.format("binaryFile").load(str(folder / "*.bin"))
+    new, rejected = objects.put_new(store, objects.files_as_objects(files))
+    assert {r.key: bytes(r.value) for r in new.collect()} == {"a.bin": bytes(range(256))}
+    assert [r.key for r in rejected.collect()] == ["b.bin"]
+
