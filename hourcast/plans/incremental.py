@@ -91,18 +91,43 @@ def ingest_trip_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Read the trip files with their declared schema, accept or quarantine each record.
 
     A file that does not carry the declared twelve-column schema fails the
-    job.  Records with a NULL pickup time are written whole, with their
-    reason, to the quarantine table; all others are accepted unchanged and
-    written partitioned by pickup date (sorted within each task so each task
-    writes one file per date it holds, with no shuffle).
+    job.  Records with a NULL pickup time are quarantined whole, with their
+    reason; all others are accepted unchanged.  Both go out in one pass over
+    the feed, written partitioned by status and pickup date (sorted within
+    each task, so a task writes one file per date it holds and nothing is
+    shuffled): ``status=accepted`` holds the accepted trips by date and
+    ``status=quarantine`` the rejected ones.  The result is read back from
+    what was written.
     """
     store = store_for(spark)
-    ns = feed_namespace(tables)
     trips = read_trips(spark, table_path(tables, "taxi_trips"))
     ok = F.col("pickup_datetime").isNotNull()
-    reason = F.when(~ok, F.lit("null_pickup"))
-    accepted = trips.where(ok).withColumn("pickup_date", F.to_date("pickup_datetime"))
-    store.replace(f"{ns}/trips_accepted", accepted.sortWithinPartitions("pickup_date"),
-                  partition_by=["pickup_date"])
-    store.replace(f"{ns}/trips_quarantine", trips.where(~ok).withColumn("reason", reason))
-    return trips.select("trip_id", "pickup_datetime", "received_at", ok.alias("accepted"), reason.alias("reason"))
+    flagged = trips.select(
+        "*",
+        F.when(~ok, F.lit("null_pickup")).alias("reason"),
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("quarantine")).alias("status"),
+        F.to_date("pickup_datetime").alias("pickup_date"),
+    )
+    stored = store.replace(
+        ingested_name(tables), flagged.sortWithinPartitions("status", "pickup_date"),
+        partition_by=["status", "pickup_date"],
+    )
+    return stored.select(
+        "trip_id", "pickup_datetime", "received_at", (F.col("status") == "accepted").alias("accepted"), "reason"
+    )
+
+
+def ingested_name(tables: str) -> str:
+    return f"{feed_namespace(tables)}/trips_ingested"
+
+
+def accepted_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """The accepted trips of the last ingest, with their pickup date (partition-pruned read)."""
+    t = store_for(spark).read(ingested_name(tables))
+    return t.where(F.col("status") == "accepted").drop("status", "reason")
+
+
+def quarantined_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """The quarantined records of the last ingest, whole, with their reason."""
+    t = store_for(spark).read(ingested_name(tables))
+    return t.where(F.col("status") == "quarantine").drop("status", "pickup_date")

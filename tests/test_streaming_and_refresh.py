@@ -75,7 +75,7 @@ def test_ingest_accepts_and_quarantines(spark, tmp_path):
     out = incremental.ingest_trip_feed(spark, tables)
     assert out.count() == 52
     assert out.where(~F.col("accepted")).select("reason").distinct().collect()[0][0] == "null_pickup"
-    store = pickups.store_for(spark)
-    ns = incremental.feed_namespace(tables)
-    assert store.read(f"{ns}/trips_accepted").count() == 50
-    assert store.read(f"{ns}/trips_quarantine").count() == 2
+    accepted = incremental.accepted_trips(spark, tables)
+    assert accepted.count() == 50 and accepted.select("pickup_date").distinct().count() >= 1
+    quarantined = incremental.quarantined_trips(spark, tables)
+    assert quarantined.count() == 2 and len(quarantined.columns) == 13  # the twelve columns and the reason
