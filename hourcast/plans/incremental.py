@@ -87,6 +87,13 @@ def refresh_training_table(spark: SparkSession, tables: str, received: str = DEF
     return store.read(name)
 
 
+def applied_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """The batches merged into a feed's stored hourly counts, from the table's commit log."""
+    name = f"{feed_namespace(tables)}/hourly_pickup_counts"
+    rows = [(c.version, c.tag) for c in store_for(spark).commits(name)]
+    return spark.createDataFrame(rows, "version string, batch string")
+
+
 def ingest_trip_feed(spark: SparkSession, tables: str) -> DataFrame:
     """Read the trip files with their declared schema, accept or quarantine each record.
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast import HORIZON_HOURS
+from hourcast.ml import models
 from hourcast.operators import registry
-from hourcast.plans import table_path
+from hourcast.plans import pickups, store_for, table_path
+from hourcast.plans.modelling import fit_on_split
+from hourcast.session import shared_dir
 from hourcast.sources.schemas import REGISTRY_SCHEMA
 from hourcast.sources.tables import read_declared
 
@@ -46,8 +54,6 @@ REGISTERED = "model_registry_appended"
 
 def registry_of_record(spark: SparkSession, tables: str) -> DataFrame:
     """The given registry plus the rows this library appended (which point to saved models)."""
-    from hourcast.plans import store_for
-
     given = read_registry(spark, tables).withColumn("model_path", F.lit(None).cast("string"))
     store = store_for(spark)
     if not store.exists(REGISTERED):
@@ -63,12 +69,6 @@ def register_model(spark: SparkSession, tables: str, fit, model_key: str, params
     so a registry row always points to a complete model.  Versions assume a
     single writer per key; :func:`registry_conflicts` finds violations.
     """
-    import json
-    import uuid
-
-    from hourcast.plans import store_for
-    from hourcast.session import shared_dir
-
     reg = registry_of_record(spark, tables)
     ids = reg.agg(
         (F.coalesce(F.max(F.when(F.col("model_key") == F.lit(model_key), F.col("version"))), F.lit(0)) + 1)
@@ -91,10 +91,6 @@ def register_model(spark: SparkSession, tables: str, fit, model_key: str, params
 
 def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY) -> DataFrame:
     """Fit the boosted model on the train split and store it as the key's next registry version."""
-    from hourcast import HORIZON_HOURS
-    from hourcast.ml import models
-    from hourcast.plans.modelling import fit_on_split
-
     _, train, fit = fit_on_split(spark, tables, "boosted_trees")
     train.unpersist()
     added = register_model(spark, tables, fit, model_key, {**models.BOOSTED_PARAMS, "horizon_hours": HORIZON_HOURS})
@@ -106,8 +102,6 @@ TEST_QUERY = "SELECT * FROM pickups_test_split"
 
 def load_registered(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY):
     """The current model of ``model_key`` as a fitted pipeline; raises if it is unknown or opaque."""
-    from pyspark.ml import PipelineModel
-
     row = registry.model_by_key(registry_of_record(spark, tables), model_key).first()
     if row.model_path is None:
         raise registry.UnknownModelKey(f"{model_key} v{row.version} has no loadable model")
@@ -123,9 +117,6 @@ def score_with_registered_model(spark: SparkSession, tables: str, query: str = T
     forecasts are appended to ``pickups_score_registered`` by column name, so
     a second run appends the rows again.
     """
-    from hourcast.ml import models
-    from hourcast.plans import pickups, store_for
-
     train_and_register_boosted(spark, tables, model_key)
     fresh = spark.newSession()
     pickups.split_train_test(fresh, tables)

@@ -68,6 +68,8 @@ def test_refresh_equals_full_rebuild_and_is_rerunnable(spark, tmp_path):
     assert again == full
     counts = incremental.upsert_hourly_pickup_counts(spark, tables, received)
     assert counts.agg(F.sum("pickups")).first()[0] == 3527
+    batches = [r.batch for r in incremental.applied_batches(spark, tables).collect()]
+    assert batches == [f"initial<{received}", f"received>={received}"]  # the batch is recorded once
 
 
 def test_ingest_accepts_and_quarantines(spark, tmp_path):
