@@ -104,38 +104,38 @@ def histogram(table: DataFrame, column: str, bins: int = 10, by=None) -> DataFra
     Bin i holds lo + (i-1)w <= v < lo + i*w with w = (hi - lo) / bins, and the
     last bin also holds hi; when hi = lo every value is in bin 1.  With ``by``
     (a declared factor) the counts are split per level on the same edges.  No
-    rows when the column has no value.  The range comes from one scalar
-    subquery, evaluated once, so the data is read twice: materialize
-    ``table`` first when it is expensive to recompute.
+    rows when the column has no value.
+
+    The range is one scalar subquery, evaluated once; the counts are a
+    ``groupBy(level, bin)``; and the full set of bins (and levels) is
+    generated from the one-row range and left-joined to the counts, so empty
+    bins show 0.  The data is read twice: materialize ``table`` first when it
+    is expensive to recompute.
     """
     c = F.col(column).cast("double")
-    stats = table.agg(F.struct(F.min(c).alias("lo"), ((F.max(c) - F.min(c)) / F.lit(float(bins))).alias("w")))
-    with_range = table.select("*", stats.scalar().alias("_range"))
-    lo, width = F.col("_range.lo"), F.col("_range.w")
-    b = _bin_of(c, lo, width, bins)
-    binned = with_range.select(*([] if by is None else [by.column]), b.alias("_bin"), c.alias("_v"),
-                               lo.alias("_lo"), width.alias("_w"))
-    groups = [(None, None)] if by is None else list(zip(by.values, by.labels))
-    aggs, entries = [F.first("_lo", ignorenulls=True).alias("_lo"), F.first("_w", ignorenulls=True).alias("_w")], []
-    for gi, (value, label) in enumerate(groups):
-        for i in range(1, bins + 1):
-            alias = f"_n_{gi}_{i}"
-            cond = F.col("_v").isNotNull() & (F.col("_bin") == i)
-            if by is not None:
-                cond = cond & (F.col(by.column) == F.lit(value))
-            aggs.append(F.count_if(cond).cast("long").alias(alias))
-            fields = [] if by is None else [F.lit(value).alias(by.column), F.lit(label).alias("_label")]
-            entries.append(
-                F.struct(
-                    *fields,
-                    F.lit(i).alias("bin"),
-                    (F.col("_lo") + F.lit(i - 1) * F.col("_w")).alias("lower"),
-                    (F.col("_lo") + F.lit(i) * F.col("_w")).alias("upper"),
-                    F.col(alias).alias("row_count"),
-                )
-            )
-    summary = binned.agg(*aggs)
-    return summary.where(F.col("_lo").isNotNull()).select(F.inline(F.array(*entries)))
+    stats = table.agg(F.min(c).alias("lo"), ((F.max(c) - F.min(c)) / F.lit(float(bins))).alias("w"))
+    rng = stats.select(F.struct("lo", "w")).scalar()
+    lo, width = rng["lo"], rng["w"]
+    level = [] if by is None else [by.column]
+    counts = (
+        table.where(c.isNotNull())
+        .select(*level, _bin_of(c, lo, width, bins).alias("bin"))
+        .groupBy(*level, "bin")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    grid = stats.where(F.col("lo").isNotNull()).select("lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    if by is not None:
+        levels = F.array(*[F.struct(F.lit(v).alias("v"), F.lit(lab).alias("label")) for v, lab in zip(by.values, by.labels)])
+        grid = grid.select("*", F.inline(levels)).withColumnRenamed("v", by.column).withColumnRenamed("label", "_label")
+    out = grid.join(counts, [*level, "bin"], "left")
+    labels = [] if by is None else [by.column, "_label"]
+    return out.select(
+        *labels,
+        F.col("bin").cast("int").alias("bin"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+    )
 
 
 def histogram_by_weekday(table: DataFrame, column: str = "target_pickups", bins: int = 10) -> DataFrame:
