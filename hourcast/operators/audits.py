@@ -10,33 +10,30 @@ from pyspark.sql import functions as F
 from hourcast.operators.series import TIME, isolated_zero
 
 
-def incomplete_days(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Dates whose number of hourly rows is not 24, in date order.
+def incomplete_days(hourly: DataFrame, keys: Sequence[str] = (), ordered: bool = True) -> DataFrame:
+    """Dates whose number of hourly rows is not 24 (in date order unless ``ordered`` is false).
 
     Run on the raw counts it lists dates with missing hours; run on the
-    zero-filled grid it lists either no date or every date, because every grid
-    date carries the same observed hours of day.
+    zero-filled grid or the repaired series it lists either no date or every
+    date, because every grid date carries the same observed hours of day.
     """
-    return (
+    out = (
         hourly.groupBy(*keys, "pickup_date")
         .agg(F.count(F.lit(1)).alias("hour_count"))
         .where(F.col("hour_count") != 24)
-        .orderBy(*keys, "pickup_date")
     )
+    return out.orderBy(*keys, "pickup_date") if ordered else out
 
 
-def incomplete_observed_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Observed dates with fewer than 24 hours that have an event, in date order.
+def incomplete_observed_days(days: DataFrame, keys: Sequence[str] = (), ordered: bool = True) -> DataFrame:
+    """Observed dates with fewer than 24 hours that have an event (in date order unless ``ordered`` is false).
 
     Reads the day rows of :func:`hourcast.operators.series.day_rows`: the
     number of hours with a count equals the number of raw hourly rows.
     """
     n = F.size(F.filter("hour_counts", lambda c: c > 0)).cast("long")
-    return (
-        days.select(*keys, "pickup_date", n.alias("hour_count"))
-        .where(F.col("hour_count") != 24)
-        .orderBy(*keys, "pickup_date")
-    )
+    out = days.select(*keys, "pickup_date", n.alias("hour_count")).where(F.col("hour_count") != 24)
+    return out.orderBy(*keys, "pickup_date") if ordered else out
 
 
 def zero_hours(filled: DataFrame) -> DataFrame:

@@ -144,14 +144,16 @@ def build_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
 
     Also stores ``audit_incomplete_days``: the dates lacking 24 hours in the
     raw counts (stage ``before_fill``) and in the filled grid (``after_fill``),
-    the two checks a person reads before trusting the series.
+    the two checks a person reads before trusting the series.  The feed is
+    read once; the after-fill audit counts the rows of the stored series.
     """
     store = store_for(spark)
     d = materialize(days(spark, tables))
-    before = audits.incomplete_observed_days(d).withColumn("stage", F.lit("before_fill"))
-    after = audits.incomplete_days(series.zero_filled(d)).withColumn("stage", F.lit("after_fill"))
+    out = store.replace("pickups_by_hour", series.repaired_series_from_days(d))
+    before = audits.incomplete_observed_days(d, ordered=False).withColumn("stage", F.lit("before_fill"))
+    after = audits.incomplete_days(out, ordered=False).withColumn("stage", F.lit("after_fill"))
     store.replace("audit_incomplete_days", before.unionByName(after))
-    return store.replace("pickups_by_hour", series.repaired_series_from_days(d))
+    return out
 
 
 def lookup_pickup_hour(spark: SparkSession, tables: str, at: str = DST_HOUR) -> DataFrame:

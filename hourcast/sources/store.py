@@ -69,8 +69,7 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, tag: str | None = None,
                 partition_by: list | None = None) -> DataFrame:
         """Make ``df`` the whole content of table ``name``; returns it as stored."""
-        self._write(name, df, "full", tag, partition_by)
-        return self.read(name)
+        return self.spark.read.parquet(self._write(name, df, "full", tag, partition_by))
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows of ``df`` to table ``name``, matching columns by name."""

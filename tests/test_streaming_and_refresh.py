@@ -81,3 +81,13 @@ def test_ingest_accepts_and_quarantines(spark, tmp_path):
     assert accepted.count() == 50 and accepted.select("pickup_date").distinct().count() >= 1
     quarantined = incremental.quarantined_trips(spark, tables)
     assert quarantined.count() == 2 and len(quarantined.columns) == 13  # the twelve columns and the reason
+
+
+def test_hourly_build_stores_both_audits(spark, tmp_path):
+    tables = write_trip_table(spark, str(tmp_path), [t for (t,) in nine_day_times()])
+    out = pickups.build_hourly_pickups(spark, tables)
+    assert out.count() == 216
+    audit = {(r.stage, r.pickup_date): r.hour_count
+             for r in pickups.store_for(spark).read("audit_incomplete_days").collect()}
+    assert audit == {("before_fill", dt.date(2013, 3, 3)): 23, ("before_fill", dt.date(2013, 3, 5)): 22,
+                     ("before_fill", dt.date(2013, 3, 10)): 23}
