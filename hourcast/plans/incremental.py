@@ -42,11 +42,42 @@ def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return both.groupBy("pickup_datetime", "pickup_date").agg(F.sum("pickups").cast("long").alias("pickups"))
 
 
-def apply_batch(store: TableStore, name: str, batch_trips: DataFrame, batch_id: str) -> DataFrame:
-    """Merge a batch's hourly counts into stored table ``name`` once; the commit tag records the batch."""
-    if batch_id not in store.tags(name):
-        merged = merge_counts(store.read(name), hourly_count_table(batch_trips))
-        store.replace(name, merged, tag=batch_id)
+WATERMARK = "received<="
+INITIAL = "received<"
+
+
+def covered_until(store: TableStore, name: str):
+    """The receipt time up to which the stored counts are complete, from the newest commit's tag.
+
+    Returns ``(time, inclusive)``: an initial load covers receipts before its
+    time; a merged batch covers receipts up to and including its newest one.
+    """
+    for c in reversed(store.commits(name)):
+        if c.tag and c.tag.startswith(WATERMARK):
+            return c.tag[len(WATERMARK):], True
+        if c.tag and c.tag.startswith(INITIAL):
+            return c.tag[len(INITIAL):], False
+    return None
+
+
+def apply_new_records(store: TableStore, name: str, trips: DataFrame, received: str) -> DataFrame:
+    """Merge the counts of records received at or after ``received`` that the table does not cover yet.
+
+    The table's newest commit carries the receipt watermark it covers, in the
+    same commit as the counts, so a rerun (for the same or an older time, or
+    after a stop midway) finds nothing new and changes nothing, and a later
+    run adds only records that arrived since.
+    """
+    ts = F.col("received_at")
+    batch = trips.where(ts >= F.lit(received).cast("timestamp_ntz"))
+    covered = covered_until(store, name)
+    if covered is not None:
+        mark = F.lit(covered[0]).cast("timestamp_ntz")
+        batch = batch.where(ts > mark if covered[1] else ts >= mark)
+    newest = batch.agg(F.max(ts)).first()[0]
+    if newest is not None:
+        merged = merge_counts(store.read(name), hourly_count_table(batch.where(ts <= F.lit(newest))))
+        store.replace(name, merged, tag=f"{WATERMARK}{newest.isoformat(sep=' ')}")
     return store.read(name)
 
 
@@ -62,28 +93,37 @@ def initial_load(store: TableStore, name: str, trips: DataFrame, received_before
     """Load the counts of the records received before a time, unless the table already exists."""
     if not store.exists(name):
         loaded = trips.where(_received_before(trips, received_before))
-        store.replace(name, hourly_count_table(loaded), tag=f"initial<{received_before}")
+        store.replace(name, hourly_count_table(loaded), tag=f"{INITIAL}{received_before}")
 
 
 def upsert_hourly_pickup_counts(spark: SparkSession, tables: str, received: str = DEFAULT_RECEIVED) -> DataFrame:
-    """Merge the counts of the records received at or after ``received`` into the stored hourly counts."""
+    """Merge the counts of the records received at or after ``received`` into the stored hourly counts.
+
+    The stored table starts as the counts of the records received before
+    ``received`` (the load that was already done); the merge adds the new
+    records' count to an hour that exists and inserts hours that do not.
+    """
     store = store_for(spark)
     trips = read_trips(spark, table_path(tables, "taxi_trips"))
     name = f"{feed_namespace(tables)}/hourly_pickup_counts"
     initial_load(store, name, trips, received)
-    batch = trips.where(~_received_before(trips, received))
-    return apply_batch(store, name, batch, f"received>={received}")
+    return apply_new_records(store, name, trips, received)
 
 
 def refresh_training_table(spark: SparkSession, tables: str, received: str = DEFAULT_RECEIVED) -> DataFrame:
-    """Bring the stored counts and training table up to date with the records received since ``received``."""
+    """Bring the stored counts and training table up to date with the records received since ``received``.
+
+    The training table is rebuilt from the stored counts (series-sized) and
+    tagged with the counts version it was built from, so a rerun with nothing
+    new skips the rebuild.
+    """
     store = store_for(spark)
     ns = feed_namespace(tables)
     counts = upsert_hourly_pickup_counts(spark, tables, received)
-    batch_id = f"received>={received}"
+    source = store.commits(f"{ns}/hourly_pickup_counts")[-1].version
     name = f"{ns}/pickups_train"
-    if batch_id not in store.tags(name):
-        store.replace(name, training_table_from_counts(counts_with_hour(counts)), tag=batch_id)
+    if f"counts:{source}" not in store.tags(name):
+        store.replace(name, training_table_from_counts(counts_with_hour(counts)), tag=f"counts:{source}")
     return store.read(name)
 
 

@@ -69,7 +69,19 @@ def test_refresh_equals_full_rebuild_and_is_rerunnable(spark, tmp_path):
     counts = incremental.upsert_hourly_pickup_counts(spark, tables, received)
     assert counts.agg(F.sum("pickups")).first()[0] == 3527
     batches = [r.batch for r in incremental.applied_batches(spark, tables).collect()]
-    assert batches == [f"initial<{received}", f"received>={received}"]  # the batch is recorded once
+    assert len(batches) == 2 and batches[0] == f"received<{received}"  # the batch is recorded once
+    assert batches[1].startswith("received<=")
+    # an older time finds nothing new either
+    assert incremental.upsert_hourly_pickup_counts(spark, tables, "2013-03-01 00:00:00").agg(
+        F.sum("pickups")).first()[0] == 3527
+    # records that arrive later are added once
+    late = spark.createDataFrame(trip_rows([dt.datetime(2013, 3, 11, 23, 10)] * 4, seed=9), TRIP_SCHEMA)
+    late = late.withColumn("received_at", F.lit("2013-04-01 00:00:00").cast("timestamp_ntz"))
+    late.write.mode("append").parquet(f"{tables}/taxi_trips.parquet")
+    refreshed = incremental.refresh_training_table(spark, tables, received)
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, pickups.training(spark, tables).collect()))
+    assert incremental.upsert_hourly_pickup_counts(spark, tables, received).agg(
+        F.sum("pickups")).first()[0] == 3531
 
 
 def test_ingest_accepts_and_quarantines(spark, tmp_path):
