@@ -390,6 +390,15 @@ SELECT model_key, model_version, pickup_zone_id, CAST(COUNT(err) AS BIGINT) AS n
        CASE WHEN VAR_POP(y) * COUNT(err) > 0 THEN 1 - SUM(err * err) / (VAR_POP(y) * COUNT(err)) END AS r2
 FROM e GROUP BY ALL"""
 
+FORECAST_RUN_HISTORY = f"""
+WITH r AS ({FORECAST_ERRORS})
+SELECT model_key, model_version, run_id,
+       CAST(ROW_NUMBER() OVER (PARTITION BY model_key, model_version ORDER BY run_id) AS INTEGER) AS run_seq,
+       n_scored, n_evaluated, rmse, mae,
+       rmse - LAG(rmse) OVER (PARTITION BY model_key, model_version ORDER BY run_id) AS rmse_change,
+       rmse - FIRST_VALUE(rmse) OVER (PARTITION BY model_key, model_version ORDER BY run_id) AS rmse_vs_first
+FROM r"""
+
 _TABLE_TYPES = (
     [("id", "bigint")]
     + [("pickup_datetime", "timestamp_ntz"), ("pickup_date", "date"), ("target_pickup_datetime", "timestamp_ntz"),

@@ -66,6 +66,7 @@ JOBS = [
     (hourly.stream_on_time_hourly_pickups, sql.STREAM_ON_TIME_HOURLY_PICKUPS),
     (pickups.weekly_pickup_profile, sql.WEEKLY_PICKUP_PROFILE),
     (quality.forecast_errors_by_zone, sql.FORECAST_ERRORS_BY_ZONE),
+    (quality.forecast_run_history, sql.FORECAST_RUN_HISTORY),
 ]
 
 SCALES = ["sf0.001", "odd"]
