@@ -31,7 +31,7 @@ from hourcast.ml.design import (
 
 SEED = 20130310
 
-# Boosted trees as the reference configures them: 50 trees of depth 6,
+# Settings of the boosted pickup model: 50 trees of depth 6,
 # Gaussian (squared-error) loss, learning rate 0.1, at least 2 rows to split.
 BOOSTED_PARAMS = {
     "n_tree": 50,
@@ -103,7 +103,7 @@ def boosted_regressor(seed: int = SEED) -> GBTRegressor:
 
 
 def fit_boosted(train: DataFrame, seed: int = SEED) -> Fit:
-    """Gradient-boosted regression trees with the reference settings."""
+    """Gradient-boosted regression trees with the pickup-model settings."""
     model = Pipeline(stages=[tree_assembler(), boosted_regressor(seed)]).fit(with_factor_indexes(train))
     return Fit("boosted_trees", model, train.count(), list(PREDICTORS))
 

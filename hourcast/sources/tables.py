@@ -72,8 +72,7 @@ def read_database(spark: SparkSession, url: str, table: str, partition_column: s
                   fetchsize: int = 5000, **options) -> DataFrame:
     """A database table through JDBC, read in parallel slices of ``partition_column``.
 
-    ``fetchsize`` is the number of rows per round trip (the batch size the
-    original readers used).  Connection options such as ``user``,
+    ``fetchsize`` is the number of rows per round trip (5,000 by default).  Connection options such as ``user``,
     ``password`` or ``driver`` come from the caller; nothing is hard-coded.
     """
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("fetchsize", fetchsize)
