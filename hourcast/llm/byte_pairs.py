@@ -68,7 +68,7 @@ def decode_ids(tokens: DataFrame, ranks: str, ids: str = "ids", decoded: str = "
         coder = None
         for batch in batches:
             coder = coder or encoding(content)
-            out = [None if x is None else coder.decode_bytes(x) for x in batch.column(at).to_pylist()]
+            out = [coder.decode_bytes(x.as_py()) if x.is_valid else None for x in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=schema.names)
 
     return kept.mapInArrow(run, schema)

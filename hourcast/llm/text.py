@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+#: Characters of text whose results are sent on together.
+PIECE = 2_000_000
 ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIER = np.uint64(0xFF51AFD7ED558CCD)
@@ -63,9 +65,16 @@ def map_texts(docs: DataFrame, text: str, keep: Sequence[str], fields: Sequence[
         of_text = None
         for batch in batches:
             of_text = of_text or prepare()
-            rows = [of_text(t.as_py()) for t in batch.column(len(keep))]
-            made = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *made], names=names)
+            texts, start, size, rows = batch.column(len(keep)), 0, 0, []
+            for k in range(len(texts)):
+                text = texts[k].as_py()
+                rows.append(of_text(text))
+                size += len(text)
+                if size >= PIECE or k == len(texts) - 1:  # results leave in pieces, so that few wait in memory
+                    kept = batch.slice(start, len(rows)).columns[: len(keep)]
+                    made = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+                    yield pa.RecordBatch.from_arrays([*kept, *made], names=names)
+                    start, size, rows = k + 1, 0, []
 
     return given.mapInArrow(run, schema)
 
