@@ -18,35 +18,48 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from hourcast.llm.text import map_texts
+from hourcast.llm.text import ASCII_LOWER, map_texts, words
 
 
-def word_counter(tokenizer: Tokenizer, remembered: int = 500_000) -> Callable[[list[str]], np.ndarray]:
-    """Tokens of each word.  At most ``remembered`` words stay in memory; forgotten ones are encoded again."""
-    known: dict[str, int] = {}
+def word_counter(tokenizer: Tokenizer, remembered: int = 500_000) -> Callable[[list[bytes]], np.ndarray]:
+    """Tokens of each word.  At most ``remembered`` words stay in memory; forgotten ones are encoded again.
 
-    def count(found: list[str]) -> np.ndarray:
-        new = [w for w in dict.fromkeys(found) if w not in known]
-        if len(known) + len(new) > remembered:
-            known.clear()
-            new = list(dict.fromkeys(found))
+    Letters never merge with a comma or full stop after them, so such a word takes the sum of its parts.
+    """
+    known: dict[bytes, int] = {}
+
+    def learn(new: list[bytes]) -> None:
         for start in range(0, len(new), 10_000):
             some = new[start : start + 10_000]
-            known.update(zip(some, map(len, tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+            encoded = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            known.update(zip(some, map(len, encoded)))
+
+    def count(found: list[bytes]) -> np.ndarray:
+        new = set(found).difference(known)
+        if len(known) + len(new) > remembered:
+            known.clear()
+            new = set(found)
+        ended = [w for w in new if w.endswith((b",", b".")) and w[:-1].decode().isalpha()]
+        learn(list(new.difference(ended).union([w[:-1] for w in ended], (b",", b".")).difference(known)))
+        known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in ended])
         return np.fromiter(map(known.__getitem__, found), np.int64, len(found))
 
     return count
 
 
-def prefix_table(text: str, count: Callable[[list[str]], np.ndarray]) -> np.ndarray:
-    """Tokens from the start of the text to the end of each of its words."""
-    return np.cumsum(count([w.decode() for w in text.encode().split()]))
+def prefix_table(text: str, count: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
+    """Tokens from the start of the text to the end of each of its words.
+
+    The vocabulary ignores case, so ASCII letters are put in lower case, unless the text may hold a special string.
+    """
+    data = text.encode()
+    return np.cumsum(count(words(data if b"<|" in data else data.translate(ASCII_LOWER))))
 
 
 def token_prefixes(docs: DataFrame, vocabulary: str, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Columns ``keep``, ``n_bytes`` (UTF-8) and ``token_ends``: tokens up to the end of word 1, 2, ...
 
-    ``vocabulary`` is the path of a tokenizers file whose tokens never hold white space.
+    ``vocabulary`` is the path of a tokenizers file that drops white space and ignores case.
     """
     with open(vocabulary, encoding="utf-8") as f:
         content = f.read()
