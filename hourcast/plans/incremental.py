@@ -2,8 +2,8 @@
 
 The training table depends on the trips only through the hourly counts, so a
 refresh scans just the new batch of trips (rows are stored in ``received_at``
-order, so the Parquet scan skips old row groups by their statistics), adds
-its counts to the stored counts by hour, and rebuilds the series-sized
+order, so the Parquet scan skips old row groups by their statistics), replaces
+the stored counts of its receipt dates, and rebuilds the series-sized
 features from the counts.  Each step commits a tagged version of its table;
 a rerun finds the tag and skips the step, so a job stopped midway can simply
 be started again.
@@ -11,14 +11,12 @@ be started again.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import series
 from hourcast.operators.features import training_table_from_counts
-from hourcast.plans import store_for, table_path
+from hourcast.plans import feed_namespace, store_for, table_path
 from hourcast.sources.store import TableStore
 from hourcast.sources.tables import read_trips
 
@@ -26,59 +24,40 @@ DEFAULT_RECEIVED = "2013-04-20 00:00:00"
 COUNT_COLUMNS = ["pickup_datetime", "pickup_date", "pickups"]
 
 
-def feed_namespace(tables: str) -> str:
-    """A short stable name for a feed, so stored state of different feeds stays apart."""
-    return "feeds/" + hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:12]
-
+def receipt_counts(trips: DataFrame) -> DataFrame:
+    """Hourly counts per date of receipt, the shape in which counts are stored."""
+    dated = trips.withColumn("received_date", F.to_date("received_at"))
+    return series.hourly_counts(dated, keys=["received_date"]).select("received_date", *COUNT_COLUMNS)
 
-def hourly_count_table(trips: DataFrame) -> DataFrame:
-    """Hourly counts in the stored shape: pickup_datetime, pickup_date, pickups."""
-    return series.hourly_counts(trips).select(*COUNT_COLUMNS)
 
-
-def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert by hour: add the batch count to an existing hour, insert new hours."""
-    both = stored.select(*COUNT_COLUMNS).unionByName(batch.select(*COUNT_COLUMNS))
-    return both.groupBy("pickup_datetime", "pickup_date").agg(F.sum("pickups").cast("long").alias("pickups"))
+def hourly_totals(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("pickup_datetime", "pickup_date").agg(F.sum("pickups").cast("long").alias("pickups"))
 
 
 WATERMARK = "received<="
 INITIAL = "received<"
 
 
-def covered_until(store: TableStore, name: str):
-    """The receipt time up to which the stored counts are complete, from the newest commit's tag.
-
-    Returns ``(time, inclusive)``: an initial load covers receipts before its
-    time; a merged batch covers receipts up to and including its newest one.
-    """
-    for c in reversed(store.commits(name)):
-        if c.tag and c.tag.startswith(WATERMARK):
-            return c.tag[len(WATERMARK):], True
-        if c.tag and c.tag.startswith(INITIAL):
-            return c.tag[len(INITIAL):], False
-    return None
-
-
 def apply_new_records(store: TableStore, name: str, trips: DataFrame, received: str) -> DataFrame:
-    """Merge the counts of records received at or after ``received`` that the table does not cover yet.
+    """Bring the stored counts up to date with the records received at or after ``received``; returns hourly totals.
 
-    The table's newest commit carries the receipt watermark it covers, in the
-    same commit as the counts, so a rerun (for the same or an older time, or
-    after a stop midway) finds nothing new and changes nothing, and a later
-    run adds only records that arrived since.
+    Receipt dates are replaced, never added to: every date from the earlier of ``received`` and the last stored one is
+    counted again.  Records that fell between two runs, or share their receipt time with counted ones, are therefore
+    included once, and a rerun that finds the same counts stores nothing.
     """
-    ts = F.col("received_at")
-    batch = trips.where(ts >= F.lit(received).cast("timestamp_ntz"))
-    covered = covered_until(store, name)
-    if covered is not None:
-        mark = F.lit(covered[0]).cast("timestamp_ntz")
-        batch = batch.where(ts > mark if covered[1] else ts >= mark)
-    newest = batch.agg(F.max(ts)).first()[0]
-    if newest is not None:
-        merged = merge_counts(store.read(name), hourly_count_table(batch.where(ts <= F.lit(newest))))
-        store.replace(name, merged, tag=f"{WATERMARK}{newest.isoformat(sep=' ')}")
-    return store.read(name)
+    stored = store.read(name)
+    last = stored.agg(F.max("received_date")).first()[0]
+    first = F.lit(received).cast("timestamp_ntz").cast("date")
+    first = F.least(first, F.lit(last)) if last else first
+    batch = trips.where(F.col("received_at") >= first.cast("timestamp_ntz"))
+    counted = receipt_counts(batch).persist()
+    before = stored.where(F.col("received_date") >= first)
+    if not (counted.exceptAll(before).isEmpty() and before.exceptAll(counted).isEmpty()):
+        newest = batch.agg(F.max("received_at")).first()[0]
+        kept = stored.where(F.col("received_date") < first)
+        store.replace(name, kept.unionByName(counted), tag=f"{WATERMARK}{newest}")
+    counted.unpersist()
+    return hourly_totals(store.read(name))
 
 
 def counts_with_hour(counts: DataFrame) -> DataFrame:
@@ -93,19 +72,18 @@ def initial_load(store: TableStore, name: str, trips: DataFrame, received_before
     """Load the counts of the records received before a time, unless the table already exists."""
     if not store.exists(name):
         loaded = trips.where(_received_before(trips, received_before))
-        store.replace(name, hourly_count_table(loaded), tag=f"{INITIAL}{received_before}")
+        store.replace(name, receipt_counts(loaded), tag=f"{INITIAL}{received_before}")
 
 
 def upsert_hourly_pickup_counts(spark: SparkSession, tables: str, received: str = DEFAULT_RECEIVED) -> DataFrame:
-    """Merge the counts of the records received at or after ``received`` into the stored hourly counts.
+    """Hourly counts of all records so far, with those received at or after ``received`` merged in.
 
     The stored table starts as the counts of the records received before
-    ``received`` (the load that was already done); the merge adds the new
-    records' count to an hour that exists and inserts hours that do not.
+    ``received`` (the load that was already done).
     """
     store = store_for(spark)
     trips = read_trips(spark, table_path(tables, "taxi_trips"))
-    name = f"{feed_namespace(tables)}/hourly_pickup_counts"
+    name = f"{feed_namespace(tables)}/hourly_pickup_counts_by_receipt"
     initial_load(store, name, trips, received)
     return apply_new_records(store, name, trips, received)
 
@@ -120,7 +98,7 @@ def refresh_training_table(spark: SparkSession, tables: str, received: str = DEF
     store = store_for(spark)
     ns = feed_namespace(tables)
     counts = upsert_hourly_pickup_counts(spark, tables, received)
-    source = store.commits(f"{ns}/hourly_pickup_counts")[-1].version
+    source = store.commits(f"{ns}/hourly_pickup_counts_by_receipt")[-1].version
     name = f"{ns}/pickups_train"
     if f"counts:{source}" not in store.tags(name):
         store.replace(name, training_table_from_counts(counts_with_hour(counts)), tag=f"counts:{source}")
@@ -129,7 +107,7 @@ def refresh_training_table(spark: SparkSession, tables: str, received: str = DEF
 
 def applied_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The batches merged into a feed's stored hourly counts, from the table's commit log."""
-    name = f"{feed_namespace(tables)}/hourly_pickup_counts"
+    name = f"{feed_namespace(tables)}/hourly_pickup_counts_by_receipt"
     rows = [(c.version, c.tag) for c in store_for(spark).commits(name)]
     return spark.createDataFrame(rows, "version string, batch string")
 

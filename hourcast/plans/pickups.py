@@ -278,9 +278,10 @@ def weekly_pickup_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Average repaired pickups per weekday (Sunday 1) and hour of day: the seasonal shape the models learn.
 
     One row per weekday and hour present in the grid: the number of grid
-    hours, their mean and their maximum repaired count.
+    hours, their mean and their maximum repaired count.  The date to which
+    meters are reset is no day of trips and is left out.
     """
-    s = repaired(spark, tables)
+    s = repaired(spark, tables).where(F.to_date(series.TIME) != F.lit("2000-01-01").cast("date"))
     return s.groupBy(
         F.dayofweek(series.TIME).alias("pickup_dw"), F.hour(series.TIME).alias("pickup_hour")
     ).agg(

@@ -377,7 +377,7 @@ FROM taxi_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1"""
 WEEKLY_PICKUP_PROFILE = f"""{_with(_SERIES)}
 SELECT CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS pickup_dw, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
        CAST(COUNT(*) AS BIGINT) AS n_hours, AVG(pickups) AS mean_pickups, MAX(pickups) AS max_pickups
-FROM repaired GROUP BY ALL"""
+FROM repaired WHERE CAST(pickup_datetime AS DATE) <> DATE '2000-01-01' GROUP BY ALL"""
 
 FORECAST_ERRORS_BY_ZONE = f"""
 WITH f AS {_DEDUP},

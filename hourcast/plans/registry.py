@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourcast import HORIZON_HOURS
 from hourcast.ml import models
 from hourcast.operators import registry
-from hourcast.plans import pickups, store_for, table_path
+from hourcast.plans import feed_namespace, pickups, store_for, table_path
 from hourcast.plans.modelling import fit_on_split
 from hourcast.session import shared_dir
 from hourcast.sources.schemas import REGISTRY_SCHEMA
@@ -49,16 +49,18 @@ def registry_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- training into and scoring from the registry --------------------------------
 
-REGISTERED = "model_registry_appended"
+def appended(tables: str) -> str:
+    """The table of models registered for a feed; feeds don't share versions."""
+    return f"{feed_namespace(tables)}/model_registry_appended"
 
 
 def registry_of_record(spark: SparkSession, tables: str) -> DataFrame:
     """The given registry plus the rows this library appended (which point to saved models)."""
     given = read_registry(spark, tables).withColumn("model_path", F.lit(None).cast("string"))
     store = store_for(spark)
-    if not store.exists(REGISTERED):
+    if not store.exists(appended(tables)):
         return given
-    return given.unionByName(store.read(REGISTERED))
+    return given.unionByName(store.read(appended(tables)))
 
 
 def register_model(spark: SparkSession, tables: str, fit, model_key: str, params: dict) -> DataFrame:
@@ -86,7 +88,7 @@ def register_model(spark: SparkSession, tables: str, fit, model_key: str, params
         F.localtimestamp().alias("trained_at"), "train_rows", "params",
         F.lit(None).cast("binary").alias("artifact"), "model_path",
     )
-    return store_for(spark).append_part(REGISTERED, row, tag=f"{model_key}:{ids.version}")
+    return store_for(spark).append_part(appended(tables), row, tag=f"{model_key}:{ids.version}")
 
 
 def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY) -> DataFrame:

@@ -137,22 +137,24 @@ def late_records(spark: SparkSession, source: str, pattern: str = "*.parquet") -
 
 # -- jobs over a folder of input tables ----------------------------------------------
 
-FEED = "taxi_trips.parquet"
+def feed(tables: str) -> str:
+    """The trip table as a stream source: a pattern, because a source can't be one file; also fits a folder of part files."""
+    return f"{tables.rstrip('/')}/taxi_trips.[p]arquet"
 
 
 def stream_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     """Observed hourly pickup counts kept up to date from the trip feed read as a stream."""
-    out = maintain_hourly_counts(spark, tables, FEED)
+    out = maintain_hourly_counts(spark, feed(tables))
     return out.select(TIME, F.to_date(TIME).alias("pickup_date"), "pickups")
 
 
 def stream_zone_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     """Observed hourly pickup counts per zone (NULL zone its own group) from the streamed feed."""
-    out = maintain_hourly_counts(spark, tables, FEED, keys=["pickup_zone_id"])
+    out = maintain_hourly_counts(spark, feed(tables), keys=["pickup_zone_id"])
     return out.select("pickup_zone_id", TIME, "pickups")
 
 
 def stream_on_time_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour, the streamed records that arrived on time and those that arrived too late."""
-    out = maintain_on_time_counts(spark, tables, FEED)
+    out = maintain_on_time_counts(spark, feed(tables))
     return out.select(TIME, "on_time_pickups", "late_pickups")

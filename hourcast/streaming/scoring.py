@@ -22,7 +22,7 @@ from hourcast.operators.registry import UnknownModelKey
 from hourcast.plans.registry import DEFAULT_KEY, load_registered, train_and_register_boosted
 from hourcast.session import shared_dir
 from hourcast.sources.store import TableStore
-from hourcast.streaming.hourly import TIME, CountMerge, run_until_caught_up, source_id, trip_stream
+from hourcast.streaming.hourly import TIME, CountMerge, feed, run_until_caught_up, source_id, trip_stream
 
 
 def counts_for_features(counts: DataFrame) -> DataFrame:
@@ -85,4 +85,4 @@ def stream_score_closed_hours(spark: SparkSession, tables: str) -> DataFrame:
     except UnknownModelKey:
         train_and_register_boosted(spark, tables, DEFAULT_KEY)
         row, model = load_registered(spark, tables, DEFAULT_KEY)
-    return score_closed_hours(spark, tables, "taxi_trips.parquet", model, DEFAULT_KEY, row.version)
+    return score_closed_hours(spark, feed(tables), "*.parquet", model, DEFAULT_KEY, row.version)

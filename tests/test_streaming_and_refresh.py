@@ -84,6 +84,30 @@ def test_refresh_equals_full_rebuild_and_is_rerunnable(spark, tmp_path):
         F.sum("pickups")).first()[0] == 3531
 
 
+def test_refresh_includes_gaps_and_ties(spark, tmp_path):
+    tables = write_trip_table(spark, str(tmp_path), [t for (t,) in nine_day_times()])
+    full = lambda: sorted(map(tuple, pickups.training(spark, tables).collect()))
+    refreshed = lambda received: sorted(map(tuple, incremental.refresh_training_table(spark, tables, received).collect()))
+    newest = spark.read.parquet(f"{tables}/taxi_trips.parquet").agg(F.max("received_at")).first()[0]
+    assert refreshed("2013-03-06 00:00:00") == full()
+    # records that land later with the newest receipt time already counted, and a later time that leaves a gap
+    late = spark.createDataFrame(trip_rows([dt.datetime(2013, 3, 11, 20, 10)] * 6, seed=3), TRIP_SCHEMA)
+    late.withColumn("received_at", F.lit(newest)).write.mode("append").parquet(f"{tables}/taxi_trips.parquet")
+    assert refreshed("2013-05-01 00:00:00") == full()
+    assert refreshed("2013-03-06 00:00:00") == full()
+
+
+def test_stream_reads_a_file_and_a_folder_of_parts(spark, tmp_path):
+    rows = trip_rows([t for (t,) in nine_day_times()][:40])
+    want = sorted(map(tuple, series.hourly_counts(spark.createDataFrame(rows, TRIP_SCHEMA)).select("pickup_datetime", "pickups").collect()))
+    spark.createDataFrame(rows, TRIP_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/parts/taxi_trips.parquet")
+    land(spark, rows, f"{tmp_path}", "taxi_trips")
+    for tables in (f"{tmp_path}/parts", f"{tmp_path}/landing"):
+        for _ in range(2):
+            found = hourly.stream_hourly_pickups(spark, tables).select("pickup_datetime", "pickups").collect()
+            assert sorted(map(tuple, found)) == want
+
+
 def test_ingest_accepts_and_quarantines(spark, tmp_path):
     tables = write_trip_table(spark, str(tmp_path), [t for (t,) in nine_day_times()][:50] + [None, None])
     out = incremental.ingest_trip_feed(spark, tables)
