@@ -11,8 +11,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,9 +149,25 @@ def regression_metrics(scored: DataFrame, prefix_n: str = "n_rows") -> DataFrame
     )
 
 
+def design_rank(fit: Fit, train: DataFrame) -> int:
+    """Rank of the design with its intercept: one more than the rank of the predictors' correlations.
+
+    Constant predictors have no correlation and add nothing to the intercept.
+    """
+    prepared = train
+    for stage in fit.model.stages[:-1]:
+        prepared = stage.transform(prepared)
+    variance = prepared.agg(Summarizer.variance(F.col("features"))).first()[0].toArray()
+    varies = np.flatnonzero(variance > 0)
+    if not len(varies):
+        return 1
+    r = Correlation.corr(prepared, "features").first()[0].toArray()[np.ix_(varies, varies)]
+    return 1 + int((np.linalg.eigvalsh(r) > 1e-10).sum())
+
+
 def linear_fit_summary(fit: Fit, train: DataFrame) -> DataFrame:
     """n, rank p (intercept included), R^2, adjusted R^2 and residual standard error."""
-    p = len(fit.learner.coefficients) + 1
+    p = design_rank(fit, train)
     scored = predict(fit.model, train, [LABEL])
     m = regression_metrics(scored)
     n = F.col("n_rows")
@@ -166,7 +185,7 @@ def linear_fit_summary(fit: Fit, train: DataFrame) -> DataFrame:
 def _safe(get, n):
     try:
         got = list(get())
-    except Exception:
+    except UnsupportedOperationException:
         return [None] * n
     return [None if (v is None or (isinstance(v, float) and math.isnan(v))) else float(v) for v in got]
 

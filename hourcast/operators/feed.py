@@ -9,8 +9,13 @@ METER_RESET = "2000-01-01 00:00:00"
 
 
 def distinct_row_counts(trips: DataFrame) -> DataFrame:
-    """One row per distinct trip record (all columns, NULLs equal) with its copy count."""
-    return trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct trip record (all columns, NULLs equal): trip_id, received_at and its copy count.
+
+    Records are told apart by a SHA-256 digest of all their columns, so only narrow rows are shuffled.
+    """
+    record = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in trips.columns]))
+    rows = trips.select("trip_id", "received_at", F.unhex(F.sha2(record, 256)).alias("_record"))
+    return rows.groupBy("trip_id", "received_at", "_record").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def repeated_trip_records(trips: DataFrame) -> DataFrame:
@@ -27,42 +32,24 @@ def repeated_trip_records(trips: DataFrame) -> DataFrame:
 def trip_feed_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """One row counting each kind of dirty record in the feed.
 
-    A single pipeline: distinct records with their copy counts, then per trip
-    id, then one global row.  Per-record checks are summed weighted by the copy
-    count, so every row of the feed is counted once.
+    Checks of single records are counted where they are read; only the repeats need a shuffle.
     """
     listed = zones.select(F.col("zone_id").alias("pickup_zone_id"), F.lit(True).alias("_listed")).distinct()
-    records = distinct_row_counts(trips).join(listed, "pickup_zone_id", "left")
-    c = F.col("copies")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, c).otherwise(F.lit(0)))
-
-    reset = F.lit(METER_RESET).cast("timestamp_ntz")
-    per_trip = records.groupBy("trip_id").agg(
-        F.sum(c).alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        weighted(F.col("pickup_datetime").isNull()).alias("null_pickup"),
-        weighted(F.col("pickup_datetime") == reset).alias("meter_reset"),
-        weighted(F.col("dropoff_datetime") < F.col("pickup_datetime")).alias("dropoff_before"),
-        weighted(F.col("pickup_zone_id").isNull()).alias("null_zone"),
-        weighted(F.col("pickup_zone_id").isNotNull() & F.col("_listed").isNull()).alias("unlisted"),
-        weighted(
-            F.col("dropoff_datetime").isNotNull()
-            & (F.col("received_at") > F.timestamp_add("HOUR", F.lit(1), F.col("dropoff_datetime")))
-        ).alias("late"),
-    )
-    def total(name):
-        return F.coalesce(F.sum(name), F.lit(0)).cast("long")
-
-    return per_trip.agg(
-        total("n_rows").alias("total_rows"),
-        total("null_pickup").alias("null_pickup_rows"),
-        total("meter_reset").alias("meter_reset_rows"),
-        total("dropoff_before").alias("dropoff_before_pickup_rows"),
-        total("null_zone").alias("null_zone_rows"),
-        total("unlisted").alias("unlisted_zone_rows"),
-        F.coalesce(F.sum(F.col("n_rows") - F.col("n_distinct")), F.lit(0)).cast("long").alias("repeated_rows"),
-        F.count_if(F.col("n_rows") > 1).cast("long").alias("repeated_trip_ids"),
-        total("late").alias("late_rows"),
+    pickup, dropoff, zone = F.col("pickup_datetime"), F.col("dropoff_datetime"), F.col("pickup_zone_id")
+    checks = {
+        "total_rows": F.lit(True),
+        "null_pickup_rows": pickup.isNull(),
+        "meter_reset_rows": pickup == F.lit(METER_RESET).cast("timestamp_ntz"),
+        "dropoff_before_pickup_rows": dropoff < pickup,
+        "null_zone_rows": zone.isNull(),
+        "unlisted_zone_rows": zone.isNotNull() & F.col("_listed").isNull(),
+        "late_rows": F.col("received_at") > F.timestamp_add("HOUR", F.lit(1), dropoff),
+    }
+    single = trips.join(listed, "pickup_zone_id", "left").agg(*[F.count_if(c).alias(n) for n, c in checks.items()])
+    repeated = repeated_trip_records(trips).agg(
+        F.sum(F.col("n_rows") - F.col("n_distinct_rows")).alias("repeated_rows"),
+        F.count(F.lit(1)).alias("repeated_trip_ids"),
     )
+    columns = [*list(checks)[:-1], "repeated_rows", "repeated_trip_ids", "late_rows"]
+    both = single.unionByName(repeated, allowMissingColumns=True)
+    return both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in columns])

@@ -24,57 +24,60 @@ def put_outcomes(store: DataFrame, requests: DataFrame) -> DataFrame:
 
     'inserted' for the first put (by request_id) of a non-null key the store
     lacks, 'exists' for any other put of a non-null key, 'null_key' otherwise.
-    ``bytes`` is the payload length (NULL for a NULL payload).
+    ``bytes`` is the payload length (NULL for a NULL payload).  The first put of
+    each key is found by an aggregate and marked by its request id, so neither
+    payloads nor a key with many puts meet in one task.
     """
-    puts = _action(requests, "put").select("request_id", "key", "value")
-    first = puts.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("request_id").alias("_first"))
-    rows = puts.join(_stored_flags(store), "key", "left").join(first, "key", "left")
-    outcome = (
-        F.when(F.col("key").isNull(), F.lit("null_key"))
-        .when(F.col("_stored").isNull() & (F.col("request_id") == F.col("_first")), F.lit("inserted"))
-        .otherwise(F.lit("exists"))
-    )
-    return rows.select(
-        "request_id", "key", outcome.alias("outcome"), F.length("value").cast("long").alias("bytes"), "value"
-    )
+    puts = _action(requests, "put").select("request_id", "key", F.length("value").cast("long").alias("bytes"))
+    first = puts.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("request_id").alias("request_id"))
+    new = first.join(store.select("key"), "key", "left_anti").select("request_id", F.lit(True).alias("_new"))
+    outcome = F.when(F.col("key").isNull(), "null_key").when(F.col("_new"), "inserted").otherwise("exists")
+    return puts.join(new, "request_id", "left").select("request_id", "key", outcome.alias("outcome"), "bytes")
 
 
-def apply_puts(store: DataFrame, outcomes: DataFrame) -> DataFrame:
+def apply_puts(store: DataFrame, requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The store with the inserted payloads added; stored rows never change."""
-    inserted = outcomes.where(F.col("outcome") == "inserted").select("key", "value")
-    return store.select("key", "value").unionByName(inserted)
+    inserted = outcomes.where(F.col("outcome") == "inserted").select("request_id")
+    new = _action(requests, "put").join(inserted, "request_id", "left_semi").select("key", "value")
+    return store.select("key", "value").unionByName(new)
 
 
 def files_as_objects(files: DataFrame, key_from: str = "name") -> DataFrame:
-    """Rows of the ``binaryFile`` source as (key, value) objects.
+    """Rows of the ``binaryFile`` source as (key, value, path) objects.
 
     ``key_from`` is 'name' (the file name) or 'path' (the full path).
     """
     key = F.element_at(F.split("path", "/"), -1) if key_from == "name" else F.col("path")
-    return files.select(key.alias("key"), F.col("content").alias("value"))
+    return files.select(key.alias("key"), F.col("content").alias("value"), "path")
 
 
-def put_new(store: DataFrame, objects: DataFrame) -> tuple:
+def put_new(store: DataFrame, objects: DataFrame, order: str = "path") -> tuple:
     """Split candidate objects into (rows to add, rejected rows) against the store's keys.
 
-    A key already stored, a NULL key, or a key given twice among the
-    candidates is rejected: keys stay unique.
+    As if they were put one by one in the order of the column ``order``, whose
+    values differ: of a key given twice the first is added.  Objects whose key
+    is stored already or NULL are rejected.
     """
-    repeated = objects.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("key")
-    fresh = objects.where(F.col("key").isNotNull()).join(store.select("key"), "key", "left_anti")
-    fresh = fresh.join(repeated, "key", "left_anti")
-    rejected = objects.join(fresh.select("key"), "key", "left_anti")
-    return fresh.select("key", "value"), rejected.select("key", "value")
+    first = objects.where(F.col("key").isNotNull()).groupBy("key").agg(F.min(order).alias(order))
+    new = first.join(store.select("key"), "key", "left_anti").select(order)
+    kept = ["key", "value"]
+    return objects.join(new, order, "left_semi").select(*kept), objects.join(new, order, "left_anti").select(*kept)
 
 
-def get_payloads(store: DataFrame, requests: DataFrame) -> DataFrame:
+def _block(block: int):
+    """Requests of one key are handled in blocks of request ids, so that a key with many of them is spread out."""
+    return F.floor(F.col("request_id") / F.lit(block)).alias("_block")
+
+
+def get_payloads(store: DataFrame, requests: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Each queued get with the stored payload of its key (NULL key: not found)."""
-    gets = _action(requests, "get").select("request_id", "key")
-    found = store.select("key", F.col("value").alias("_value"), F.lit(True).alias("_found"))
-    rows = gets.join(found, "key", "left")
-    return rows.select(
-        "request_id", "key", F.coalesce("_found", F.lit(False)).alias("found"), F.col("_value").alias("value")
-    )
+    gets = _action(requests, "get").select("request_id", "key", _block(block))
+    keyed = gets.where(F.col("key").isNotNull())
+    stored = store.select("key", "value", F.lit(True).alias("_found"))
+    found = keyed.select("key", "_block").distinct().join(stored, "key")
+    rows = keyed.join(found, ["key", "_block"], "left")
+    rows = rows.unionByName(gets.where(F.col("key").isNull()), allowMissingColumns=True)
+    return rows.select("request_id", "key", F.coalesce("_found", F.lit(False)).alias("found"), "value")
 
 
 def delete_keys(store: DataFrame, requests: DataFrame) -> DataFrame:
@@ -83,103 +86,90 @@ def delete_keys(store: DataFrame, requests: DataFrame) -> DataFrame:
     return store.join(deletes, "key", "left_anti").select("key", "value")
 
 
-def final_store(store: DataFrame, requests: DataFrame) -> DataFrame:
-    """The store after applying the whole queue one request at a time.
+def _segments(requests: DataFrame, block: int) -> DataFrame:
+    """Keyed requests with ``_deletes``, the deletes before them in their block, and ``_put``, the first put since."""
+    keyed = requests.where(F.col("key").isNotNull()).select("request_id", "action", "key", _block(block))
+    earlier = (Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy("key", "_block").orderBy("request_id").rowsBetween(*earlier)
+    since = Window.partitionBy("key", "_block", "_deletes").orderBy("request_id").rowsBetween(*earlier)
+    deletes = F.coalesce(F.count_if(F.col("action") == "delete").over(in_block), F.lit(0))
+    put = F.when(F.col("action") == "put", F.col("request_id"))
+    return keyed.withColumn("_deletes", deletes).withColumn("_put", F.min(put).over(since))
+
+
+def _block_states(store: DataFrame, segments: DataFrame) -> DataFrame:
+    """What each key holds before and after each of its blocks.
 
-    For each key only the last delete matters: after it the key is absent and
-    the first later put wins.  A key never deleted keeps its stored value, or
-    takes its first put when it was not stored.  So the result needs only
-    per-key aggregates (last delete, first qualifying put), which are combined
-    map-side, plus one lookup of the winning payloads by request id.
+    ``before`` and ``after`` are (stored, put): the stored value, or that of a
+    put, or none.  A block without a delete leaves its first put only if the
+    key held nothing; one with a delete leaves the first put after its last
+    delete.  Only one row per key and block is ordered.
     """
-    keyed = requests.where(F.col("key").isNotNull())
-    last_delete = _action(keyed, "delete").groupBy("key").agg(F.max("request_id").alias("_last_delete"))
-    puts = _action(keyed, "put").select("request_id", "key")
-    after = puts.join(last_delete, "key", "left").where(
-        F.col("_last_delete").isNull() | (F.col("request_id") > F.col("_last_delete"))
+    put = F.when(F.col("action") == "put", F.col("request_id"))
+    segment = (F.col("_deletes") + (F.col("action") == "delete").cast("int")).alias("_segment")
+    first_puts = segments.groupBy("key", "_block", segment).agg(F.min(put).alias("_put"))
+    last = first_puts.groupBy("key", "_block").agg(F.max(F.struct("_segment", "_put")).alias("_last"))
+    blocks = Window.partitionBy("key").orderBy("_block")
+    since = Window.partitionBy("key", "_deleting").orderBy("_block")
+    ends = last.join(_stored_flags(store), "key", "left").withColumn(
+        "_deleting", F.count_if(F.col("_last._segment") > 0).over(blocks))
+    initial = F.col("_stored").isNotNull()
+    stored = initial & (F.col("_deleting") == 0)
+    after = F.struct(stored.alias("stored"), F.when(~stored, F.min("_last._put").over(since)).alias("put"))
+    at_start = F.struct(initial.alias("stored"), F.lit(None).cast("long").alias("put"))
+    return ends.withColumn("after", after).select(
+        "key", "_block", F.coalesce(F.lag("after").over(blocks), at_start).alias("before"), "after"
     )
-    first_after = after.groupBy("key").agg(
-        F.min("request_id").alias("request_id"), F.max("_last_delete").alias("_last_delete")
-    )
-    winners = first_after.join(_stored_flags(store), "key", "left").where(
-        F.col("_last_delete").isNotNull() | F.col("_stored").isNull()
-    )
-    payloads = _action(keyed, "put").select("request_id", "value")
-    new_rows = winners.join(payloads, "request_id").select("key", "value")
-    kept = store.join(last_delete, "key", "left_anti").select("key", "value")
-    return kept.unionByName(new_rows)
 
 
-def replay_queue(store: DataFrame, requests: DataFrame, block: int = 1 << 20) -> DataFrame:
+def final_store(store: DataFrame, requests: DataFrame, block: int = 1 << 16) -> DataFrame:
+    """The store after applying the whole queue one request at a time.
+
+    What a key holds after its last block decides; payloads are looked up by request id.
+    """
+    states = _block_states(store, _segments(requests, block))
+    final = states.groupBy("key").agg(F.max_by("after", "_block").alias("_final"))
+    changed = final.where(~F.col("_final.stored")).select("key", F.col("_final.put").alias("request_id"))
+    filled = changed.where(F.col("request_id").isNotNull()).select("request_id")
+    new = _action(requests, "put").join(filled, "request_id", "left_semi").select("key", "value")
+    return store.join(changed, "key", "left_anti").select("key", "value").unionByName(new)
+
+
+def replay_queue(store: DataFrame, requests: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Every request with its effect when the queue is applied in request_id order.
 
     Columns: request_id, action, key, outcome ('inserted', 'exists',
     'null_key', 'deleted', 'absent', 'found', 'not_found') and value (a get's
-    payload as of its turn).  Deletes split each key's requests into segments;
-    segment 0 starts from the stored state, later ones from an absent key, and
-    within a segment only its first put can insert.
-
-    A request's segment is the number of earlier deletes of its key.  So that
-    a key holding a large share of the queue is not ordered in one task, each
-    key's requests are cut into blocks of ``block`` consecutive request ids:
-    deletes are counted per (key, block) by an aggregate, summed over the
-    preceding blocks of the key (a window over block counts, one row per
-    block), and only then ordered within each (key, block).
+    payload as of its turn).
+
+    What a key holds at a request follows from what it held before the block
+    and from the deletes and puts of the block so far.  Payloads are fetched
+    once per key, block and origin, and then joined to the gets of that block.
     """
-    keyed = requests.where(F.col("key").isNotNull()).select(
-        "request_id", "action", "key", (F.col("request_id") / F.lit(block)).cast("long").alias("_block")
-    )
-    is_delete = (F.col("action") == "delete").cast("int")
-    per_block = keyed.groupBy("key", "_block").agg(F.sum(is_delete).alias("_n_del"))
-    blocks = Window.partitionBy("key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
-        "key", "_block", F.coalesce(F.sum("_n_del").over(blocks), F.lit(0)).alias("_before")
-    )
-    w = Window.partitionBy("key", "_block").orderBy("request_id").rowsBetween(Window.unboundedPreceding, 0)
-    seg = keyed.join(offsets, ["key", "_block"]).withColumn("_seg", F.col("_before") + F.sum(is_delete).over(w))
-    seg = seg.withColumn("_prev_seg", F.col("_seg") - is_delete)
-    first_put = (
-        seg.where(F.col("action") == "put")
-        .groupBy("key", "_seg")
-        .agg(F.min("request_id").alias("_first_put"))
-    )
-    rows = (
-        seg.join(_stored_flags(store), "key", "left")
-        .join(first_put.withColumnRenamed("_seg", "_prev_seg"), ["key", "_prev_seg"], "left")
-    )
-    starts_present = (F.col("_prev_seg") == 0) & F.col("_stored").isNotNull()
-    # the put that fills this segment, if it comes before the current request
-    filled_by = F.when(~starts_present & (F.col("_first_put") < F.col("request_id")), F.col("_first_put"))
-    present_before = starts_present | filled_by.isNotNull()
+    segments = _segments(requests, block)
+    states = _block_states(store, segments).select("key", "_block", "before")
+    rows = segments.join(states, ["key", "_block"])
+    carried = F.col("_deletes") == 0
+    from_store = carried & F.col("before.stored")
+    from_put = F.when(~from_store, F.coalesce(F.when(carried, F.col("before.put")), F.col("_put")))
+    held = from_store | from_put.isNotNull()
+    action = F.col("action")
     outcome = (
-        F.when(F.col("action") == "put",
-               F.when(~starts_present & (F.col("_first_put") == F.col("request_id")), "inserted")
-               .otherwise("exists"))
-        .when(F.col("action") == "delete", F.when(present_before, "deleted").otherwise("absent"))
-        .when(F.col("action") == "get", F.when(present_before, "found").otherwise("not_found"))
-    )
-    resolved = rows.select(
-        "request_id", "action", "key", outcome.alias("outcome"),
-        F.when(F.col("action") == "get", filled_by).alias("_from_put"),
-        F.when((F.col("action") == "get") & starts_present, F.lit(True)).alias("_from_store"),
-    )
-    payload = requests.where(F.col("action") == "put").select(
-        F.col("request_id").alias("_from_put"), F.col("value").alias("_put_value")
-    )
-    stored = store.select(F.col("key"), F.col("value").alias("_stored_value"))
-    with_values = (
-        resolved.join(payload, "_from_put", "left")
-        .join(stored, "key", "left")
-        .select(
-            "request_id", "action", "key", "outcome",
-            F.when(F.col("_from_store"), F.col("_stored_value")).otherwise(F.col("_put_value")).alias("value"),
-        )
+        F.when(action == "put", F.when(held, "exists").otherwise("inserted"))
+        .when(action == "delete", F.when(held, "deleted").otherwise("absent"))
+        .when(action == "get", F.when(held, "found").otherwise("not_found"))
     )
+    origin = F.when((action == "get") & held, F.coalesce(from_put.cast("string"), F.lit("store")))
+    resolved = rows.select("request_id", "action", "key", "_block", outcome.alias("outcome"), origin.alias("_origin"))
+
+    wanted = resolved.where(F.col("_origin").isNotNull()).select("key", "_block", "_origin").distinct()
+    puts = _action(requests, "put").select(F.col("request_id").cast("string").alias("_origin"), "value")
+    values = wanted.where(F.col("_origin") != "store").join(puts, "_origin").unionByName(
+        wanted.where(F.col("_origin") == "store").join(store.select("key", "value"), "key"))
+    keyed = resolved.join(values, ["key", "_block", "_origin"], "left")
     unkeyed = requests.where(F.col("key").isNull()).select(
         "request_id", "action", "key",
-        F.when(F.col("action") == "put", "null_key")
-        .when(F.col("action") == "get", "not_found")
-        .otherwise("absent").alias("outcome"),
+        F.when(action == "put", "null_key").when(action == "get", "not_found").otherwise("absent").alias("outcome"),
         F.lit(None).cast("binary").alias("value"),
     )
-    return with_values.unionByName(unkeyed)
+    return keyed.select("request_id", "action", "key", "outcome", "value").unionByName(unkeyed)

@@ -20,10 +20,12 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def store_for(spark: SparkSession) -> TableStore:
-    return TableStore(spark, shared_dir(spark) + "/tables")
-
-
 def feed_namespace(tables: str) -> str:
     """A short stable name for a feed, so stored state of different feeds stays apart."""
     return "feeds/" + hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:12]
+
+
+def store_for(spark: SparkSession, tables: str | None = None) -> TableStore:
+    """The stored tables of a feed, or those that belong to no feed."""
+    root = shared_dir(spark) + "/tables"
+    return TableStore(spark, f"{root}/{feed_namespace(tables)}" if tables else root)

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from hourcast.operators import series
 from hourcast.operators.features import training_table_from_counts
-from hourcast.plans import feed_namespace, store_for, table_path
+from hourcast.plans import store_for, table_path
 from hourcast.sources.store import TableStore
 from hourcast.sources.tables import read_trips
 
 DEFAULT_RECEIVED = "2013-04-20 00:00:00"
 COUNT_COLUMNS = ["pickup_datetime", "pickup_date", "pickups"]
+RECEIPT_COUNTS = "hourly_pickup_counts_by_receipt"
+REFRESHED = "pickups_train_refreshed"
+INGESTED = "trips_ingested"
 
 
 def receipt_counts(trips: DataFrame) -> DataFrame:
@@ -45,6 +48,7 @@ def apply_new_records(store: TableStore, name: str, trips: DataFrame, received:
     counted again.  Records that fell between two runs, or share their receipt time with counted ones, are therefore
     included once, and a rerun that finds the same counts stores nothing.
     """
+    base = store.version(name)
     stored = store.read(name)
     last = stored.agg(F.max("received_date")).first()[0]
     first = F.lit(received).cast("timestamp_ntz").cast("date")
@@ -55,7 +59,7 @@ def apply_new_records(store: TableStore, name: str, trips: DataFrame, received:
     if not (counted.exceptAll(before).isEmpty() and before.exceptAll(counted).isEmpty()):
         newest = batch.agg(F.max("received_at")).first()[0]
         kept = stored.where(F.col("received_date") < first)
-        store.replace(name, kept.unionByName(counted), tag=f"{WATERMARK}{newest}")
+        store.replace(name, kept.unionByName(counted), tag=f"{WATERMARK}{newest}", base=base)
     counted.unpersist()
     return hourly_totals(store.read(name))
 
@@ -81,11 +85,10 @@ def upsert_hourly_pickup_counts(spark: SparkSession, tables: str, received: str
     The stored table starts as the counts of the records received before
     ``received`` (the load that was already done).
     """
-    store = store_for(spark)
+    store = store_for(spark, tables)
     trips = read_trips(spark, table_path(tables, "taxi_trips"))
-    name = f"{feed_namespace(tables)}/hourly_pickup_counts_by_receipt"
-    initial_load(store, name, trips, received)
-    return apply_new_records(store, name, trips, received)
+    initial_load(store, RECEIPT_COUNTS, trips, received)
+    return apply_new_records(store, RECEIPT_COUNTS, trips, received)
 
 
 def refresh_training_table(spark: SparkSession, tables: str, received: str = DEFAULT_RECEIVED) -> DataFrame:
@@ -95,21 +98,18 @@ def refresh_training_table(spark: SparkSession, tables: str, received: str = DEF
     tagged with the counts version it was built from, so a rerun with nothing
     new skips the rebuild.
     """
-    store = store_for(spark)
-    ns = feed_namespace(tables)
+    store = store_for(spark, tables)
     counts = upsert_hourly_pickup_counts(spark, tables, received)
-    source = store.commits(f"{ns}/hourly_pickup_counts_by_receipt")[-1].version
-    name = f"{ns}/pickups_train"
-    if f"counts:{source}" not in store.tags(name):
-        store.replace(name, training_table_from_counts(counts_with_hour(counts)), tag=f"counts:{source}")
-    return store.read(name)
+    tag = f"counts:{store.version(RECEIPT_COUNTS)}"
+    if not store.has_tag(REFRESHED, tag):
+        store.replace(REFRESHED, training_table_from_counts(counts_with_hour(counts)), tag=tag)
+    return store.read(REFRESHED)
 
 
 def applied_batches(spark: SparkSession, tables: str) -> DataFrame:
     """The batches merged into a feed's stored hourly counts, from the table's commit log."""
-    name = f"{feed_namespace(tables)}/hourly_pickup_counts_by_receipt"
-    rows = [(c.version, c.tag) for c in store_for(spark).commits(name)]
-    return spark.createDataFrame(rows, "version string, batch string")
+    log = store_for(spark, tables).log(RECEIPT_COUNTS)
+    return log.select("version", F.col("tag").alias("batch")).orderBy("version")
 
 
 def ingest_trip_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,13 +118,13 @@ def ingest_trip_feed(spark: SparkSession, tables: str) -> DataFrame:
     A file that does not carry the declared twelve-column schema fails the
     job.  Records with a NULL pickup time are quarantined whole, with their
     reason; all others are accepted unchanged.  Both go out in one pass over
-    the feed, written partitioned by status and pickup date (sorted within
-    each task, so a task writes one file per date it holds and nothing is
-    shuffled): ``status=accepted`` holds the accepted trips by date and
+    the feed, partitioned by status and pickup date.  Rows are rebalanced on
+    these first: small dates share a task and large ones are split, so late
+    records don't add a file per task and date: ``status=accepted`` holds the accepted trips by date and
     ``status=quarantine`` the rejected ones.  The result is read back from
     what was written.
     """
-    store = store_for(spark)
+    store = store_for(spark, tables)
     trips = read_trips(spark, table_path(tables, "taxi_trips"))
     ok = F.col("pickup_datetime").isNotNull()
     flagged = trips.select(
@@ -134,7 +134,7 @@ def ingest_trip_feed(spark: SparkSession, tables: str) -> DataFrame:
         F.to_date("pickup_datetime").alias("pickup_date"),
     )
     stored = store.replace(
-        ingested_name(tables), flagged.sortWithinPartitions("status", "pickup_date"),
+        INGESTED, flagged.hint("rebalance", "status", "pickup_date").sortWithinPartitions("status", "pickup_date"),
         partition_by=["status", "pickup_date"],
     )
     return stored.select(
@@ -142,17 +142,13 @@ def ingest_trip_feed(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def ingested_name(tables: str) -> str:
-    return f"{feed_namespace(tables)}/trips_ingested"
-
-
 def accepted_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The accepted trips of the last ingest, with their pickup date (partition-pruned read)."""
-    t = store_for(spark).read(ingested_name(tables))
+    t = store_for(spark, tables).read(INGESTED)
     return t.where(F.col("status") == "accepted").drop("status", "reason")
 
 
 def quarantined_trips(spark: SparkSession, tables: str) -> DataFrame:
     """The quarantined records of the last ingest, whole, with their reason."""
-    t = store_for(spark).read(ingested_name(tables))
+    t = store_for(spark, tables).read(INGESTED)
     return t.where(F.col("status") == "quarantine").drop("status", "pickup_date")

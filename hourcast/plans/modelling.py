@@ -38,7 +38,7 @@ def fit_and_score(spark: SparkSession, tables: str, algorithm: str) -> DataFrame
     """Fit on the train split, then replace the train and test score tables of ``algorithm``."""
     split, train, fit = fit_on_split(spark, tables, algorithm)
     scored = models.scored_splits(fit, split)
-    store = store_for(spark)
+    store = store_for(spark, tables)
     parts = []
     for name in ("train", "test"):
         rows = scored.where(F.col("split") == name)
@@ -88,7 +88,7 @@ def model_comparison(spark: SparkSession, tables: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return store_for(spark).replace("model_comparison", out.select("algorithm", "n_test_rows", "rmse", "mae", "r2"))
+    return store_for(spark, tables).replace("model_comparison", out.select("algorithm", "n_test_rows", "rmse", "mae", "r2"))
 
 
 def linear_fit_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -154,7 +154,7 @@ def batch_forecast_next_hours(spark: SparkSession, tables: str) -> DataFrame:
     fit = models.fit_boosted(train)
     pending = table.where(F.col(design.LABEL).isNull())
     out = models.predict(fit.model, pending, ["id", "pickup_datetime", "target_pickup_datetime"])
-    stored = store_for(spark).replace("pickups_forecast_next_hours", out)
+    stored = store_for(spark, tables).replace("pickups_forecast_next_hours", out)
     train.unpersist()
     return stored
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators import objects
 from hourcast.plans import store_for, table_path
+from hourcast.session import materialize
 from hourcast.sources.schemas import OBJECT_REQUEST_SCHEMA, OBJECT_STORE_SCHEMA
 from hourcast.sources.tables import read_declared
 
@@ -20,10 +23,10 @@ def _inputs(spark, tables):
 def put_objects(spark: SparkSession, tables: str) -> DataFrame:
     """Outcome of every queued put; the store with the inserted rows is stored as ``object_store``."""
     store, requests = _inputs(spark, tables)
-    tables_out = store_for(spark)
+    tables_out = store_for(spark, tables)
     outcomes = tables_out.replace("object_put_outcomes", objects.put_outcomes(store, requests))
-    tables_out.replace("object_store", objects.apply_puts(store, outcomes))
-    return outcomes.select("request_id", "key", "outcome", "bytes")
+    tables_out.replace("object_store", objects.apply_puts(store, requests, outcomes))
+    return outcomes
 
 
 def get_objects(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,7 +38,7 @@ def get_objects(spark: SparkSession, tables: str) -> DataFrame:
 def delete_objects(spark: SparkSession, tables: str) -> DataFrame:
     """The store without the keys queued deletes name, stored as the new ``object_store`` version."""
     store, requests = _inputs(spark, tables)
-    return store_for(spark).replace("object_store", objects.delete_keys(store, requests))
+    return store_for(spark, tables).replace("object_store", objects.delete_keys(store, requests))
 
 
 def apply_object_requests(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,28 +49,37 @@ def apply_object_requests(spark: SparkSession, tables: str) -> DataFrame:
     ``object_store`` version.
     """
     store, requests = _inputs(spark, tables)
-    out = store_for(spark)
+    out = store_for(spark, tables)
     out.replace("object_request_log", objects.replay_queue(store, requests))
     return out.replace("object_store", objects.final_store(store, requests))
 
 
+def read_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Path and content of every file; the ``binaryFile`` source leaves out empty files, so they are added from its list."""
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    listed = spark.createDataFrame([(unquote(f),) for f in files.inputFiles()], "path string")
+    plain = lambda path: F.regexp_replace(path, "^file:/+", "file:/")
+    empty = listed.join(files.select(plain("path").alias("_path")), plain("path") == F.col("_path"), "left_anti")
+    return files.unionByName(empty.select("path", F.lit(b"").alias("content")))
+
+
 def put_files(spark: SparkSession, pattern: str, table: str = "object_store", key_from: str = "name",
-              base: DataFrame | None = None) -> DataFrame:
+              base: DataFrame | None = None, tables: str | None = None) -> DataFrame:
     """Insert files matching ``pattern`` as keyed binary rows of the stored object table.
 
-    Files are read with the ``binaryFile`` source (one row per file, in
-    parallel); keys that already exist, or that occur twice, are rejected and
-    returned.  ``base`` is the store to start from when the table has not
-    been written yet.
+    Files are read in parallel, one row each.  Those whose key exists already
+    are rejected and returned; of files with the same key the first by path is
+    stored.  ``base`` is the store to start from when the table has not been
+    written yet, and ``tables`` the feed it belongs to.
     """
-    out = store_for(spark)
+    out = store_for(spark, tables)
     current = out.read(table) if out.exists(table) else (
         base if base is not None else spark.createDataFrame([], OBJECT_STORE_SCHEMA)
     )
-    files = spark.read.format("binaryFile").load(pattern)
-    new, rejected = objects.put_new(current, objects.files_as_objects(files, key_from))
+    new, rejected = objects.put_new(current, objects.files_as_objects(read_files(spark, pattern), key_from))
+    rejected = materialize(rejected.select("key", F.length("value").cast("long").alias("bytes")))
     if out.exists(table):
         out.append(table, new)
     else:
         out.replace(table, current.unionByName(new))
-    return rejected.select("key", F.length("value").cast("long").alias("bytes"))
+    return rejected

@@ -147,7 +147,7 @@ def build_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     the two checks a person reads before trusting the series.  The feed is
     read once; the after-fill audit counts the rows of the stored series.
     """
-    store = store_for(spark)
+    store = store_for(spark, tables)
     d = materialize(days(spark, tables))
     out = store.replace("pickups_by_hour", series.repaired_series_from_days(d))
     before = audits.incomplete_observed_days(d, ordered=False).withColumn("stage", F.lit("before_fill"))
@@ -180,7 +180,7 @@ def hour_lag_features(spark: SparkSession, tables: str) -> DataFrame:
 def build_lag_features(spark: SparkSession, tables: str) -> DataFrame:
     """Hour and day lags for every grid hour, stored as ``pickups_by_hour_lag``."""
     feats = lag_features(repaired(spark, tables, internal=True)).select(*FEATURE_COLUMNS)
-    return store_for(spark).replace("pickups_by_hour_lag", feats)
+    return store_for(spark, tables).replace("pickups_by_hour_lag", feats)
 
 
 def labelled_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -196,7 +196,7 @@ def training(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_training_table(spark: SparkSession, tables: str) -> DataFrame:
     """The labelled training table from raw trips, stored as ``pickups_train``."""
-    return store_for(spark).replace("pickups_train", training(spark, tables))
+    return store_for(spark, tables).replace("pickups_train", training(spark, tables))
 
 
 def preview_training_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,7 +206,7 @@ def preview_training_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, tables: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Train and test rows at a cutoff, stored and exposed as views ``pickups_train_split`` / ``pickups_test_split``."""
-    store = store_for(spark)
+    store = store_for(spark, tables)
     split = store.replace("pickups_split", split_by_time(training(spark, tables), cutoff))
     expose_splits(spark, split)
     return split
@@ -241,13 +241,17 @@ def factor_labels(spark: SparkSession, tables: str) -> DataFrame:
 def build_zone_hourly_pickups(spark: SparkSession, tables: str) -> DataFrame:
     """The repaired hourly series of every pickup zone, stored as ``zone_pickups_by_hour``."""
     out = series.repaired_series(zone_trips(spark, tables), keys=ZONE)
-    return store_for(spark).replace("zone_pickups_by_hour", out)
+    return store_for(spark, tables).replace("zone_pickups_by_hour", out)
+
+
+def zone_training(spark: SparkSession, tables: str) -> DataFrame:
+    """The training table of every pickup zone, computed (not stored)."""
+    return training_table(series.repaired_series(zone_trips(spark, tables), keys=ZONE, internal=True), ZONE)
 
 
 def build_zone_training_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The training table of every pickup zone, stored as ``zone_pickups_train``."""
-    s = series.repaired_series(zone_trips(spark, tables), keys=ZONE, internal=True)
-    return store_for(spark).replace("zone_pickups_train", training_table(s, ZONE))
+    return store_for(spark, tables).replace("zone_pickups_train", zone_training(spark, tables))
 
 
 def _events(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourcast import HORIZON_HOURS
 from hourcast.ml import models
 from hourcast.operators import registry
-from hourcast.plans import feed_namespace, pickups, store_for, table_path
+from hourcast.plans import pickups, store_for, table_path
 from hourcast.plans.modelling import fit_on_split
 from hourcast.session import shared_dir
 from hourcast.sources.schemas import REGISTRY_SCHEMA
@@ -49,18 +49,26 @@ def registry_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
 # -- training into and scoring from the registry --------------------------------
 
-def appended(tables: str) -> str:
-    """The table of models registered for a feed; feeds don't share versions."""
-    return f"{feed_namespace(tables)}/model_registry_appended"
+#: Models registered for a feed; feeds don't share versions.
+APPENDED = "model_registry_appended"
 
 
 def registry_of_record(spark: SparkSession, tables: str) -> DataFrame:
     """The given registry plus the rows this library appended (which point to saved models)."""
     given = read_registry(spark, tables).withColumn("model_path", F.lit(None).cast("string"))
-    store = store_for(spark)
-    if not store.exists(appended(tables)):
+    store = store_for(spark, tables)
+    if not store.exists(APPENDED):
         return given
-    return given.unionByName(store.read(appended(tables)))
+    return given.unionByName(store.read(APPENDED))
+
+
+def next_ids(spark: SparkSession, tables: str, model_key: str):
+    """The next ``version`` of a key and the next ``registry_id``."""
+    return registry_of_record(spark, tables).agg(
+        (F.coalesce(F.max(F.when(F.col("model_key") == F.lit(model_key), F.col("version"))), F.lit(0)) + 1)
+        .cast("long").alias("version"),
+        (F.coalesce(F.max("registry_id"), F.lit(0)) + 1).cast("long").alias("registry_id"),
+    ).first()
 
 
 def register_model(spark: SparkSession, tables: str, fit, model_key: str, params: dict) -> DataFrame:
@@ -71,12 +79,7 @@ def register_model(spark: SparkSession, tables: str, fit, model_key: str, params
     so a registry row always points to a complete model.  Versions assume a
     single writer per key; :func:`registry_conflicts` finds violations.
     """
-    reg = registry_of_record(spark, tables)
-    ids = reg.agg(
-        (F.coalesce(F.max(F.when(F.col("model_key") == F.lit(model_key), F.col("version"))), F.lit(0)) + 1)
-        .cast("long").alias("version"),
-        (F.coalesce(F.max("registry_id"), F.lit(0)) + 1).cast("long").alias("registry_id"),
-    ).first()
+    ids = next_ids(spark, tables, model_key)
     path = f"{shared_dir(spark)}/models/{model_key}/version-{ids.version}-{uuid.uuid4().hex[:12]}"
     fit.model.write().save(path)
     row = spark.createDataFrame(
@@ -88,7 +91,7 @@ def register_model(spark: SparkSession, tables: str, fit, model_key: str, params
         F.localtimestamp().alias("trained_at"), "train_rows", "params",
         F.lit(None).cast("binary").alias("artifact"), "model_path",
     )
-    return store_for(spark).append_part(appended(tables), row, tag=f"{model_key}:{ids.version}")
+    return store_for(spark, tables).append_part(APPENDED, row, tag=f"{model_key}:{ids.version}")
 
 
 def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY) -> DataFrame:
@@ -124,4 +127,4 @@ def score_with_registered_model(spark: SparkSession, tables: str, query: str = T
     pickups.split_train_test(fresh, tables)
     _, model = load_registered(fresh, tables, model_key)
     scored = models.predict(model, fresh.sql(query), ["id", "target_pickups"])
-    return store_for(fresh).append_part("pickups_score_registered", scored)
+    return store_for(fresh, tables).append_part("pickups_score_registered", scored)

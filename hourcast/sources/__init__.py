@@ -11,11 +11,7 @@ from hourcast.sources.schemas import (
 from hourcast.sources.store import TableStore
 from hourcast.sources.tables import (
     read_declared,
-    read_events,
-    read_query,
-    read_table,
     read_trips,
-    stage_view,
 )
 
 __all__ = [
@@ -27,9 +23,5 @@ __all__ = [
     "ZONE_SCHEMA",
     "TableStore",
     "read_declared",
-    "read_events",
-    "read_query",
-    "read_table",
     "read_trips",
-    "stage_view",
 ]

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
@@ -30,6 +31,10 @@ _COMMIT_SCHEMA = T.StructType(
 )
 
 
+class StaleVersion(RuntimeError):
+    """A table changed between reading it and replacing it; read it again and retry."""
+
+
 class TableStore:
     """Named tables kept as immutable, committed versions below ``root``."""
 
@@ -40,70 +45,80 @@ class TableStore:
     def _log(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
-    def commits(self, name: str) -> list:
-        """Committed versions of a table, oldest first (metadata, a few rows)."""
+    def log(self, name: str) -> DataFrame:
+        """All commit records of a table; none if it was never written."""
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log(name)).collect()
-        except AnalysisException:
-            return []
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._log(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+
+    def commits(self, name: str) -> list:
+        """The versions that make up a table now, oldest first: the newest full one and those added to it."""
+        log = self.log(name)
+        newest = log.where(F.col("kind") == "full").agg(F.max("version")).scalar()
+        rows = log.where(F.col("version") >= F.coalesce(newest, F.lit(""))).collect()
         return sorted(rows, key=lambda r: r.version)
 
+    def version(self, name: str) -> str | None:
+        """The newest committed version; None if the table was never written."""
+        return self.log(name).agg(F.max("version")).first()[0]
+
     def exists(self, name: str) -> bool:
-        return bool(self.commits(name))
+        return self.version(name) is not None
 
-    def tags(self, name: str) -> set:
-        return {c.tag for c in self.commits(name) if c.tag is not None}
+    def has_tag(self, name: str, tag: str) -> bool:
+        return not self.log(name).where(F.col("tag") == tag).isEmpty()
 
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None,
-               partition_by: list | None = None) -> str:
+               partition_by: list | None = None, base: str | None = None) -> str:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{name}/version-{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if base is not None and self.version(name) != base:
+            raise StaleVersion(f"table {name!r} has changed since version {base}")
         commit = self.spark.createDataFrame([(version, kind, tag, path)], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self._log(name))
         return path
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None,
-                partition_by: list | None = None) -> DataFrame:
-        """Make ``df`` the whole content of table ``name``; returns it as stored."""
-        return self.spark.read.parquet(self._write(name, df, "full", tag, partition_by))
+                partition_by: list | None = None, base: str | None = None) -> DataFrame:
+        """Make ``df`` the whole content of table ``name``; returns it as stored.
+
+        A caller that derives ``df`` from the table gives the version it read as ``base``; if another writer has
+        committed since, this raises :class:`StaleVersion`.  The check comes right before the commit; writers that
+        commit within the same moment are not told apart.
+        """
+        return self.spark.read.parquet(self._write(name, df, "full", tag, partition_by, base))
+
+    def _fitted(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` with the columns, order and types of the stored table, if there is one."""
+        commits = self.commits(name)
+        if not commits:
+            return df
+        stored = self.spark.read.parquet(commits[0].path).schema
+        return df.select(*[F.col(c.name).cast(c.dataType) for c in stored])
 
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Add the rows of ``df`` to table ``name``, matching columns by name."""
-        if self.exists(name):
-            df = df.select(*self.read(name).columns)
-        self._write(name, df, "delta", tag)
+        self._write(name, self._fitted(name, df), "delta", tag)
         return self.read(name)
 
     def append_part(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Like :meth:`append`, but returns only the rows this call added."""
-        if self.exists(name):
-            df = df.select(*self.read(name).columns)
-        return self.spark.read.parquet(self._write(name, df, "delta", tag))
+        return self.spark.read.parquet(self._write(name, self._fitted(name, df), "delta", tag))
 
     def paths(self, name: str) -> list:
         """Folders that make up the current content of a table."""
         commits = self.commits(name)
         if not commits:
             raise KeyError(f"table {name!r} has no committed version in {self.root}")
-        start = 0
-        for i, c in enumerate(commits):
-            if c.kind == "full":
-                start = i
-        return [c.path for c in commits[start:]]
+        return [c.path for c in commits]
 
     def read(self, name: str) -> DataFrame:
-        """The current content of table ``name``."""
-        paths = self.paths(name)
-        frames = [self.spark.read.parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def read_or(self, name: str, empty: DataFrame) -> DataFrame:
-        """The current content of ``name``, or ``empty`` if it was never written."""
-        return self.read(name) if self.exists(name) else empty
+        """The current content of table ``name``, in one scan."""
+        return self.spark.read.parquet(*self.paths(name))

@@ -6,10 +6,14 @@ filters into the Parquet scan.
 
 from __future__ import annotations
 
+import pandas as pd
+from pyarrow import parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hourcast.sources.schemas import EVENT_SCHEMA, TRIP_SCHEMA
+from hourcast.sources.schemas import TRIP_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -22,18 +26,38 @@ def _same_fields(found: T.StructType, declared: T.StructType) -> bool:
     return got == want
 
 
+def _other_schemas(declared: T.StructType):
+    """For ``mapInPandas``: the files whose footer doesn't carry ``declared``, with what it carries."""
+    def check(batches):
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                system, path = FileSystem.from_uri(file)
+                with system.open_input_file(path) as source:
+                    schema = from_arrow_schema(parquet.read_schema(source), prefer_timestamp_ntz=True)
+                if not _same_fields(schema, declared):
+                    found.append((file, schema.simpleString()))
+            yield pd.DataFrame(found, columns=["file", "found"])
+
+    return check
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet files and insist that they carry exactly ``schema``.
 
-    The check compares the file footers' schema (names, order and types) with
-    the declared one before any data is read, so a file that does not match
-    fails the job instead of being silently cast or padded with NULLs.
+    The check compares every file's schema (names, order and types) with the
+    declared one before any data is read, so a file that does not match fails
+    the job instead of being silently cast or padded with NULLs.  The footers
+    of a folder's files are read by parallel tasks.
     """
-    found = spark.read.parquet(path).schema
-    if not _same_fields(found, schema):
-        raise SchemaMismatch(
-            f"{path}: found {found.simpleString()}, declared {schema.simpleString()}"
-        )
+    given = spark.read.parquet(path)
+    files = given.inputFiles()
+    other = [] if _same_fields(given.schema, schema) else [(path, given.schema.simpleString())]
+    if not other and len(files) > 1:
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
+        other = listed.mapInPandas(_other_schemas(schema), "file string, found string").take(1)
+    for file, found in other:
+        raise SchemaMismatch(f"{file}: found {found}, declared {schema.simpleString()}")
     return spark.read.schema(schema).parquet(path)
 
 
@@ -42,31 +66,6 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, TRIP_SCHEMA)
 
 
-def read_events(spark: SparkSession, path: str) -> DataFrame:
-    """A generic event table; ``ts`` is the event time."""
-    return read_declared(spark, path, EVENT_SCHEMA)
-
-
-def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A catalog table or view by name, or a Parquet folder by path."""
-    if "/" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.table(name_or_path)
-
-
-def read_query(spark: SparkSession, query: str, **args) -> DataFrame:
-    """Use a caller's SQL query, with named parameters, as an input dataset."""
-    return spark.sql(query, args=args or None)
-
-
-def stage_view(df: DataFrame, name: str, persist: bool = False) -> DataFrame:
-    """Expose an intermediate result under a session-scoped name."""
-    if persist:
-        df = df.persist()
-    df.createOrReplaceTempView(name)
-    return df
-
-
 def read_database(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                   lower: int | None = None, upper: int | None = None, partitions: int | None = None,
                   fetchsize: int = 5000, **options) -> DataFrame:

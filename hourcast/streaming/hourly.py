@@ -62,17 +62,18 @@ class CountMerge:
         tag = f"batch-{batch_id}"
         store = TableStore(batch.sparkSession, self.store.root)
         for name, cond in self.side_outputs.items():
-            if tag not in store.tags(name):
+            if not store.has_tag(name, tag):
                 store.append(name, batch.where(cond), tag=tag)
-        if tag in store.tags(self.table):
+        if store.has_tag(self.table, tag):
             return
         new = batch_counts(batch, self.keys, self.measures)
-        if store.exists(self.table):
+        base = store.version(self.table)
+        if base:
             both = store.read(self.table).unionByName(new)
             new = both.groupBy(*self.keys, TIME).agg(
                 *[F.sum(m).cast("long").alias(m) for m in self.measures]
             )
-        store.replace(self.table, new, tag=tag)
+        store.replace(self.table, new, tag=tag, base=base)
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str):

@@ -1,9 +1,10 @@
 """Five-hour-ahead forecasts issued as soon as an hour closes in the streamed feed.
 
 Each micro-batch first adds its counts to the stream's stored hourly counts
-(exactly once, as in :mod:`hourcast.streaming.hourly`).  The event-time
-watermark is the end of the newest observed hour minus the allowed lateness;
-every hour that ends at or before it is closed.  The training-table features
+(exactly once, as in :mod:`hourcast.streaming.hourly`).  An hour is
+closed once the feed has received a record at least the allowed lateness after
+the hour's end.  Receipt times, not pickup times, are the clock: a meter that
+reports a date years ahead closes nothing.  The training-table features
 are rebuilt from the stored counts (series-sized, not trip-sized), and each
 closed hour that has not been forecast yet is scored once with the current
 registered boosted model and appended to the forecast table, tagged with the
@@ -38,19 +39,20 @@ class ClosedHourScorer:
         self.root, self.name = root, name
         self.model, self.model_key, self.model_version = model, model_key, model_version
         self.lateness = lateness_hours
-        self.counts = f"{name}/hourly_counts"
+        self.counts, self.clock = f"{name}/hourly_counts", f"{name}/newest_receipt"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = TableStore(batch.sparkSession, self.root)
         CountMerge(store, self.counts)(batch, batch_id)
         tag = f"batch-{batch_id}"
-        if tag in store.tags(self.name):
+        if store.has_tag(self.name, tag):
             return
+        if not store.has_tag(self.clock, tag):
+            store.append(self.clock, batch.agg(F.max("received_at").alias("received_at")), tag=tag)
         counts = store.read(self.counts)
-        newest = counts.agg(F.max(TIME)).scalar()
-        watermark = F.timestamp_add("HOUR", F.lit(1 - self.lateness), newest)
+        newest = store.read(self.clock).agg(F.max("received_at")).scalar()
         table = training_table_from_counts(counts_for_features(counts))
-        closed = table.where(F.timestamp_add("HOUR", F.lit(1), F.col(TIME)) <= watermark)
+        closed = table.where(F.timestamp_add("HOUR", F.lit(1 + self.lateness), F.col(TIME)) <= newest)
         if store.exists(self.name):
             done = store.read(self.name).select(TIME)
             closed = closed.join(done, TIME, "left_anti")

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from hourcast.plans import bundles, modelling, pickups, registry
+from hourcast.plans import bundles, modelling, pickups, registry, zones
 from hourcast.streaming import scoring
 
 
@@ -81,7 +81,7 @@ def test_register_then_score_in_a_fresh_session(spark, tables):
     assert second.count() == test_rows
     assert registry.registry_of_record(spark, tables).where(F.col("model_key") == "pickups_gbt").agg(
         F.max("version")).first()[0] == top + 1
-    stored = pickups.store_for(spark).read("pickups_score_registered")
+    stored = pickups.store_for(spark, tables).read("pickups_score_registered")
     assert stored.count() >= 2 * test_rows  # a second run appends the rows again
 
 
@@ -89,12 +89,34 @@ def test_closed_hours_are_scored_once(spark, tables):
     first = scoring.stream_score_closed_hours(spark, tables)
     n = first.count()
     assert n > 0 and first.select("pickup_datetime").distinct().count() == n
-    newest = pickups.counts(spark, tables).agg(F.max("pickup_datetime")).first()[0]
+    newest = spark.read.parquet(f"{tables}/taxi_trips.parquet").agg(F.max("received_at")).first()[0]
     latest = first.agg(F.max("pickup_datetime")).first()[0]
-    assert (newest - latest).total_seconds() >= 3 * 3600
+    assert (newest - latest).total_seconds() >= 4 * 3600
     assert scoring.stream_score_closed_hours(spark, tables).count() == n
 
 
 def test_bundle_round_trip(spark, tables):
     rows = {r.name: r for r in bundles.save_and_load_bundle(spark, tables).collect()}
     assert set(rows) == {"hourly", "training", "linear_model"} and all(r.round_trip for r in rows.values())
+
+
+def test_zone_models_are_judged_on_the_same_rows(spark, tables):
+    rows = zones.zone_model_comparison(spark, tables).collect()
+    by_zone = {}
+    for r in rows:
+        by_zone.setdefault(r.pickup_zone_id, {})[r.algorithm] = r
+    training = pickups.zone_training(spark, tables)
+    assert set(by_zone) == {r[0] for r in training.select("pickup_zone_id").distinct().collect()}
+    for found in by_zone.values():
+        assert set(found) == {"linear", "boosted_trees", "forest"} and len({r.n_test_rows for r in found.values()}) == 1
+        for r in found.values():
+            assert (r.rmse is None) == (r.n_test_rows == 0) and (r.rmse is None or r.mae <= r.rmse + 1e-9)
+
+
+def test_zone_forecasts_cover_every_unlabelled_hour(spark, tables):
+    given = registry.read_registry(spark, tables).where(F.col("model_key") == zones.ZONE_KEY).agg(F.max("version")).first()[0]
+    found = zones.zone_batch_forecast(spark, tables)
+    pending = pickups.zone_training(spark, tables).where("target_pickups is null").select("pickup_zone_id", "id")
+    assert found.select("pickup_zone_id", "id").exceptAll(pending).isEmpty() and found.count() == pending.count()
+    assert found.where("forecasted_pickups is null or isnan(forecasted_pickups)").isEmpty()
+    assert {r[0] for r in found.select("model_version").distinct().collect()} == {(given or 0) + 1}

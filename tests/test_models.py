@@ -86,6 +86,14 @@ def test_linear_summary_statistics(spark, fitted):
     assert all(c[2] is not None and c[2] > 0 for c in coefs)
 
 
+def test_linear_summary_counts_only_independent_predictors(fitted):
+    _, train, _ = fitted
+    train = train.withColumns({c: F.lit(100).cast("long") for c in train.columns if c.startswith("pickups_date_lag_")})
+    row = models.linear_fit_summary(models.fit_linear(train), train).first()
+    assert row.n_parameters == 38
+    assert row.adjusted_r2 == pytest.approx(1 - (1 - row.r2) * (row.n_rows - 1) / (row.n_rows - 38))
+
+
 def test_boosted_trees_invariants(fitted):
     _, train, fits = fitted
     fit = fits["boosted_trees"]

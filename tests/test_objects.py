@@ -5,6 +5,7 @@ import random
 import pytest
 
 from hourcast.operators import objects
+from hourcast.plans import objects as plans
 
 STORE = "key string, value binary"
 REQUESTS = "request_id bigint, action string, key string, value binary, requested_at timestamp_ntz"
@@ -52,12 +53,12 @@ def test_queue_matches_simulation(spark, seed):
     store, reqs = random_queue(seed)
     s, r = frames(spark, store, reqs)
     final, effects = simulate(store, reqs)
-    got = {row.key: bytes(row.value) for row in objects.final_store(s, r).collect()}
-    assert got == final
-    for block in (1 << 20, 7):  # one block per key, and keys cut into many blocks
+    for block in (1 << 20, 7, 40):  # one block per key, and keys cut into many blocks
         replay = {row.request_id: (row.outcome, None if row.value is None else bytes(row.value))
                   for row in objects.replay_queue(s, r, block=block).collect()}
         assert replay == effects
+        got = {row.key: bytes(row.value) for row in objects.final_store(s, r, block=block).collect()}
+        assert got == final
 
 
 def test_puts_and_gets_against_the_stored_state(spark):
@@ -90,22 +91,23 @@ def test_bytes_round_trip_and_repeated_key_is_rejected(spark):
                                (3, "put", "k", b"y", None)], REQUESTS)
     outcomes = {row.request_id: (row.outcome, row.bytes) for row in objects.put_outcomes(s, r).collect()}
     assert outcomes == {1: ("inserted", 0), 2: ("exists", 1), 3: ("exists", 1)}
-    after = {row.key: bytes(row.value) for row in objects.apply_puts(s, objects.put_outcomes(s, r)).collect()}
+    after = {row.key: bytes(row.value) for row in objects.apply_puts(s, r, objects.put_outcomes(s, r)).collect()}
     assert after == {"k": payload, "new": b""}
     deleted = objects.delete_keys(s, spark.createDataFrame([(4, "delete", "K", None, None)], REQUESTS))
     assert [row.key for row in deleted.collect()] == ["k"]
 
 
 def test_files_become_keyed_rows_and_existing_keys_are_rejected(spark, tmp_path):
-
-
-    folder = tmp_path / "files"
-    folder.mkdir()
-    (folder / "a.bin").write_bytes(bytes(range(256)))
-    (folder / "b.bin").write_bytes(b"new")  # binaryFile yields no row for an empty file
+    for folder in ("x y", "z"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "x y" / "a.bin").write_bytes(bytes(range(256)))
+    (tmp_path / "z" / "a.bin").write_bytes(b"second file of that name")
+    (tmp_path / "x y" / "b.bin").write_bytes(b"new")
+    (tmp_path / "x y" / "empty.bin").write_bytes(b"")
     store = spark.createDataFrame([("b.bin", b"old")], STORE)
-    files = spark.read.format("binaryFile").load(str(folder / "*.bin"))
-    new, rejected = objects.put_new(store, objects.files_as_objects(files))
-    assert {r.key: bytes(r.value) for r in new.collect()} == {"a.bin": bytes(range(256))}
-    assert [r.key for r in rejected.collect()] == ["b.bin"]
-
+    rejected = plans.put_files(spark, f"{tmp_path}/*/*.bin", base=store, tables=str(tmp_path))
+    assert sorted(tuple(r) for r in rejected.collect()) == [("a.bin", 24), ("b.bin", 3)]
+    stored = plans.store_for(spark, str(tmp_path)).read("object_store").collect()
+    assert {r.key: bytes(r.value) for r in stored} == {"a.bin": bytes(range(256)), "b.bin": b"old", "empty.bin": b""}
+    again = plans.put_files(spark, f"{tmp_path}/*/*.bin", tables=str(tmp_path))
+    assert again.count() == 4

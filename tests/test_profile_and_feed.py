@@ -78,3 +78,17 @@ def test_files_without_the_declared_schema_fail(spark, tmp_path):
     ok = str(tmp_path / "ok.parquet")
     spark.createDataFrame(trip_rows([dt.datetime(2013, 3, 1)]), TRIP_SCHEMA).write.parquet(ok)
     assert read_trips(spark, ok).where(F.col("trip_id") == 0).count() == 1
+
+
+def test_one_other_file_among_good_ones_fails(spark, tmp_path):
+    trips = spark.createDataFrame(trip_rows([dt.datetime(2013, 3, 1)] * 4), TRIP_SCHEMA)
+    for name, where in (("first", 0), ("last", 2)):
+        path = f"{tmp_path}/{name}/taxi_trips.parquet"
+        for k in range(3):
+            part = trips.drop("pickup_datetime") if k == where else trips
+            part.coalesce(1).write.parquet(f"{path}/day={k}")
+        files = f"{path}/day=*"
+        with pytest.raises(SchemaMismatch):
+            read_trips(spark, files)
+    trips.repartition(3).write.parquet(f"{tmp_path}/good.parquet")
+    assert read_trips(spark, f"{tmp_path}/good.parquet").count() == 4

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast.operators import registry
-from hourcast.sources.store import TableStore
+from hourcast.sources.store import StaleVersion, TableStore
 
 SCHEMA = "registry_id bigint, model_key string, version bigint, algorithm string, trained_at timestamp_ntz"
 
@@ -39,7 +39,7 @@ def test_store_replace_append_and_ignored_partial_writes(spark, tmp_path):
     store.replace("t", spark.range(3))
     store.append("t", spark.range(10, 12), tag="b1")
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 10, 11]
-    assert store.tags("t") == {"b1"}
+    assert store.has_tag("t", "b1") and not store.has_tag("t", "b2")
     # a folder written without its commit record (a writer that stopped) is not visible
     spark.range(100, 105).write.parquet(str(tmp_path / "tables" / "t" / "version-99999999999999999999-x"))
     assert store.read("t").count() == 5
@@ -47,3 +47,24 @@ def test_store_replace_append_and_ignored_partial_writes(spark, tmp_path):
     assert [r.id for r in store.read("t").collect()] == [7]
     with pytest.raises(KeyError):
         store.read("never")
+
+
+def test_appends_are_read_in_one_scan(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for k in range(5):
+        store.append("t", spark.range(k, k + 1).select(F.lit(k).alias("n"), "id"))
+    found = store.read("t")
+    assert sorted(r.id for r in found.collect()) == list(range(5))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+
+
+def test_of_two_competing_merges_one_fails_and_can_be_retried(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", spark.range(1))
+    base = store.version("t")
+    merge = lambda base, n: store.replace("t", store.read("t").unionByName(spark.range(n, n + 1)), base=base)
+    merge(base, 1)
+    with pytest.raises(StaleVersion):
+        merge(base, 2)
+    merge(store.version("t"), 2)
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]

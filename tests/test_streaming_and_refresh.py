@@ -124,7 +124,7 @@ def test_hourly_build_stores_both_audits(spark, tmp_path):
     out = pickups.build_hourly_pickups(spark, tables)
     assert out.count() == 216
     audit = {(r.stage, r.pickup_date): r.hour_count
-             for r in pickups.store_for(spark).read("audit_incomplete_days").collect()}
+             for r in pickups.store_for(spark, tables).read("audit_incomplete_days").collect()}
     assert audit == {("before_fill", dt.date(2013, 3, 3)): 23, ("before_fill", dt.date(2013, 3, 5)): 22,
                      ("before_fill", dt.date(2013, 3, 10)): 23}
 
@@ -136,19 +136,22 @@ def test_closed_hours_are_forecast_once_across_restarts(spark, tmp_path):
 
     times = [t for (t,) in nine_day_times()]
     rows = sorted(trip_rows(times), key=lambda r: r[10])
+    ahead = list(rows[0])
+    ahead[2] = dt.datetime(2030, 1, 1, 5)  # a meter years ahead closes no hour
     table = training_table_from_days(series.day_rows(spark.createDataFrame(rows, TRIP_SCHEMA)))
     fit = models.fit_linear(models.fit_rows(table))
     folder = str(tmp_path)
     half = len(rows) * 3 // 4
-    land(spark, rows[:half], folder, "part-0")
+    land(spark, [*rows[:half], tuple(ahead)], folder, "part-0")
     first = scoring.score_closed_hours(spark, f"{folder}/landing", "*.parquet", fit.model, "test_linear", 1)
     seen = {r.pickup_datetime for r in first.collect()}
+    assert max(seen) <= rows[half - 1][10] - dt.timedelta(hours=4)
     land(spark, rows[half:], folder, "part-1")
     both = scoring.score_closed_hours(spark, f"{folder}/landing", "*.parquet", fit.model, "test_linear", 1)
     got = both.collect()
     hours = [r.pickup_datetime for r in got]
     assert len(hours) == len(set(hours))  # no hour is forecast twice
     assert seen <= set(hours) and len(hours) > len(seen)
-    newest = max(r[2] for r in rows).replace(minute=0, second=0)
-    assert all(newest - h >= dt.timedelta(hours=3) for h in hours)  # only closed hours
+    newest = max(r[10] for r in rows)
+    assert all(newest - h >= dt.timedelta(hours=4) for h in hours)  # only closed hours
     assert {r.batch_id for r in got} == {0, 1}
