@@ -64,6 +64,14 @@ def fit_rows(table: DataFrame) -> DataFrame:
     return table.where(complete_rows())
 
 
+def with_known_levels(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """Rows whose factor values all occur in ``train``, so that every model has learned about them."""
+    for f in FACTORS:
+        seen = train.select(f.column).distinct()  # 24 and 7 values at most
+        rows = rows.join(F.broadcast(seen), f.column, "left_semi")
+    return rows
+
+
 def present_levels(train: DataFrame) -> dict:
     """Levels of each factor that occur in the training rows (at most 31 values).
 
@@ -89,14 +97,14 @@ def fit_linear(train: DataFrame) -> Fit:
     return Fit("linear", model, train.count(), terms)
 
 
-def boosted_regressor(seed: int = SEED) -> GBTRegressor:
+def boosted_regressor(seed: int = SEED, params: dict = BOOSTED_PARAMS) -> GBTRegressor:
     return GBTRegressor(
         labelCol=LABEL,
         featuresCol="features",
-        maxIter=BOOSTED_PARAMS["n_tree"],
-        maxDepth=BOOSTED_PARAMS["max_depth"],
-        minInstancesPerNode=BOOSTED_PARAMS["min_split"] - 1,
-        stepSize=BOOSTED_PARAMS["learning_rate"],
+        maxIter=params["n_tree"],
+        maxDepth=params["max_depth"],
+        minInstancesPerNode=params["min_split"] - 1,
+        stepSize=params["learning_rate"],
         lossType="squared",
         subsamplingRate=1.0,
         featureSubsetStrategy="all",
@@ -105,9 +113,9 @@ def boosted_regressor(seed: int = SEED) -> GBTRegressor:
     )
 
 
-def fit_boosted(train: DataFrame, seed: int = SEED) -> Fit:
-    """Gradient-boosted regression trees with the pickup-model settings."""
-    model = Pipeline(stages=[tree_assembler(), boosted_regressor(seed)]).fit(with_factor_indexes(train))
+def fit_boosted(train: DataFrame, seed: int = SEED, params: dict = BOOSTED_PARAMS) -> Fit:
+    """Gradient-boosted regression trees, by default with the pickup-model settings."""
+    model = Pipeline(stages=[tree_assembler(), boosted_regressor(seed, params)]).fit(with_factor_indexes(train))
     return Fit("boosted_trees", model, train.count(), list(PREDICTORS))
 
 

@@ -27,9 +27,7 @@ def zone_model_comparison(spark: SparkSession, tables: str, cutoff: str = pickup
     table = materialize(pickups.zone_training(spark, tables))
     split = split_by_time(table, cutoff)
     train = models.fit_rows(split.where(F.col("split") == "train")).persist()
-    test = models.fit_rows(split.where(F.col("split") == "test"))
-    for factor in ("target_pickup_hour", "target_pickup_dw"):
-        test = test.join(F.broadcast(train.select(factor).distinct()), factor, "left_semi")  # 24 and 7 values at most
+    test = models.with_known_levels(models.fit_rows(split.where(F.col("split") == "test")), train)
     algorithms = list(models.FITTERS) if not train.isEmpty() else []
     errors = spark.createDataFrame([], f"{ZONE} int, algorithm string, n_test_rows long, rmse double, mae double, r2 double")
     for algorithm in algorithms:
