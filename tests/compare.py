@@ -15,7 +15,7 @@ def _norm(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"  # a value of its own, not a missing one
         return round(v, 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
@@ -28,6 +28,26 @@ def _norm(v):
     return v
 
 
+#: Names of column types, by what they hold; widths of whole numbers differ between the engines.
+KINDS = {
+    "whole number": {"tinyint", "smallint", "int", "bigint", "integer", "hugeint"},
+    "real number": {"double"},
+    "text": {"string", "varchar"},
+    "bytes": {"binary", "blob"},
+    "wall-clock time": {"timestamp_ntz", "timestamp"},
+}
+
+
+def kinds(columns) -> list:
+    """(name, kind of type) of each column; ``columns`` holds names and type names."""
+    def kind(t: str) -> str:
+        if t.startswith("array<") or t.endswith("[]"):
+            return f"list of {kind(t.removeprefix('array<').removesuffix('>').removesuffix('[]'))}"
+        return next((k for k, names in KINDS.items() if t in names), t)
+
+    return [(name, kind(str(t).lower())) for name, t in columns]
+
+
 def normalized_rows(rows) -> list:
     out = [tuple(_norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from compare import same_rows
+from compare import kinds, same_rows
 from hourcast.plans import incremental, objects, pickups, profiling, quality, registry
 from hourcast.plans import reference_sql as sql
 from hourcast.streaming import hourly
@@ -87,9 +87,9 @@ def duck(data_dir):
 @pytest.mark.parametrize("job,query", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_reference_sql(spark, data_dir, duck, scale, job, query):
     tables = os.path.join(data_dir, scale)
-    got = [tuple(r) for r in job(spark, tables).collect()]
-    want = duck[scale].sql(query).fetchall()
-    ok, msg = same_rows(got, want)
+    found, want = job(spark, tables), duck[scale].sql(query)
+    assert kinds(found.dtypes) == kinds(zip(want.columns, want.types))
+    ok, msg = same_rows([tuple(r) for r in found.collect()], want.fetchall())
     assert ok, msg
 
 
