@@ -6,9 +6,9 @@ for its minimum.  Empty bins borrow from full ones by a fixed random sequence pe
 bins form bands, and documents that agree on a band share a bucket.
 
 Documents with equal sets are one class from the start.  In each bucket the smallest id is linked to all others (a
-star), which bounds the pairs by the bucket's size.  Pairs are confirmed on the sets.  Then a second round links, in
-buckets whose members are still apart, a random member to those of other groups; it finds documents that are alike but
-not like the first centre.
+star), which bounds the pairs by the bucket's size.  Pairs are confirmed on the sets.  Further rounds link, in buckets
+whose members are still apart, a random member to those of other groups; they find documents that are alike but not like
+the earlier centres.  The rounds end with the first one that finds no new link.
 
 With 40 bands of 5 bins, a pair at similarity 0.8 shares no bucket with a chance of about 1 in 10 million.  Null texts
 and texts without words have an empty set and are linked with nothing.  Rows that repeat an id are one document if their
@@ -134,17 +134,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     links = similar(stars, sets, percent)
     groups = materialize(components(links))
 
-    # Second round: buckets whose members are in different groups, each with a centre drawn by hash.
-    apart = members.select("id", "bucket").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
-    draw = F.min(F.struct(F.xxhash64("bucket", "id").alias("order"), F.col("id").alias("id"), F.col("group").alias("group")))
-    still = apart.groupBy("bucket").agg(draw.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    across = (apart.join(still.select("bucket", "centre"), "bucket").where(F.col("group") != F.col("centre.group"))
-              .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    more = similar(across, sets, percent)
-    joined = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    # Further rounds: buckets whose members are in different groups, each with a new centre drawn by hash.
+    tried, turn = stars, 0
+    while True:
+        turn += 1
+        apart = members.select("id", "bucket").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
+        order = F.xxhash64("bucket", "id", F.lit(turn))
+        draw = F.min(F.struct(order.alias("order"), F.col("id").alias("id"), F.col("group").alias("group")))
+        still = apart.groupBy("bucket").agg(draw.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        across = materialize(apart.join(still.select("bucket", "centre"), "bucket").where(F.col("group") != F.col("centre.group"))
+                             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+                             .join(tried, ["a", "b"], "left_anti"))
+        more = materialize(similar(across, sets, percent))
+        if more.isEmpty():
+            break
+        groups = materialize(components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)))
+        tried = tried.union(across)
 
     # Back to all documents: an id's class, then the class's component.
-    of_class = classes.join(joined, "id", "left").select("same_set", F.coalesce("component", "id").alias("component"))
+    of_class = classes.join(groups, "id", "left").select("same_set", F.coalesce("component", "id").alias("component"))
     found = sketches.join(of_class, "same_set", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     return found.select(F.col("id").alias(key), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
