@@ -6,9 +6,10 @@ for its minimum.  Empty bins borrow from full ones by a fixed random sequence pe
 bins form bands, and documents that agree on a band share a bucket.
 
 Documents with equal sets are one class from the start.  In each bucket the smallest id is linked to all others (a
-star), which bounds the pairs by the bucket's size.  Pairs are confirmed on the sets.  Further rounds link, in buckets
-whose members are still apart, a random member to those of other groups; they find documents that are alike but not like
-the earlier centres.  The rounds end with the first one that finds no new link.
+star), which bounds the pairs by the bucket's size.  Pairs are confirmed on the sets.  Then a second star joins, in large
+buckets whose members are still apart, a random member to those of other groups.  Stars join most of a large group cheaply,
+but miss documents that are like a few members only.  So all documents of buckets whose members are still apart go through
+an exact join between the groups (``candidates``), which misses no link.
 
 With 40 bands of 5 bins, a pair at similarity 0.8 shares no bucket with a chance of about 1 in 10 million.  Null texts
 and texts without words have an empty set and are linked with nothing.  Rows that repeat an id are one document if their
@@ -30,6 +31,10 @@ from hourcast.llm.text import ASCII_LOWER, hash_words, map_texts, scramble, wind
 from hourcast.session import materialize
 
 BANDS, ROWS = 40, 5
+#: Members from which on a bucket gets a second star.
+LARGE = 100
+#: Shingles are counted by their remainder; the highest of these counts are known to every task.
+COUNTERS, KNOWN = 2**20, 2**15
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -109,6 +114,62 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(confirmed, "a long, b long")
 
 
+def common_counters(sets: DataFrame) -> np.ndarray:
+    """Remainders modulo ``COUNTERS`` of the shingles that most sets hold, from rare to common; ``KNOWN`` at most."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for x in batch.column(0):
+                np.add.at(n, (np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], names=["counter", "n"])
+
+    found = sets.select("shingles").mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    highest = found.orderBy(F.desc("n"), "counter").limit(KNOWN).select(F.col("counter").cast("int")).toPandas()
+    return highest["counter"].to_numpy(np.int32)[::-1].copy()
+
+
+def rarest(found: np.ndarray, places: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, rare ones before common ones, that a similar set can't miss all."""
+    order = np.lexsort((found, places[(found % np.uint64(COUNTERS)).astype(np.int64)]))
+    return found[order[: len(found) - (percent * len(found) + 99) // 100 + 1]]
+
+
+def candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups, among them all that are similar.
+
+    ``sets`` holds ``id``, ``group`` and ``shingles``.  All sets are read in one order of shingles, rare ones first.  Two
+    similar sets share one of their ``rarest`` shingles, and from the first one they share on, both must go on long enough
+    to hold all that they need to have in common.
+    """
+    common = common_counters(sets)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.zeros(COUNTERS, np.int32)
+        places[common] = np.arange(1, len(common) + 1)
+        for batch in batches:
+            full = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(2)]
+            first = [rarest(x, places, percent) for x in full]
+            row = np.repeat(np.arange(len(full)), [len(x) for x in first])
+            left = np.concatenate([len(x) - np.arange(len(y)) for x, y in zip(full, first)] or [np.empty(0, np.int64)])
+            size = np.array([len(x) for x in full], np.int64)[row]
+            shingle = np.concatenate(first or [np.empty(0, np.uint64)]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle), *[batch.column(k).take(pa.array(row)) for k in (0, 1)], pa.array(size), pa.array(left)],
+                                             names=["shingle", "id", "group", "size", "left"])
+
+    lists = sets.select("id", "group", "shingles").mapInArrow(listed, "shingle long, id long, group long, size long, left long")
+    mixed = (lists.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"))
+             .where("low < high").select("shingle", "main"))
+    lists = materialize(lists.join(mixed, "shingle"))
+    # Members of a shingle's largest group are on one side only, so they are never compared with each other.
+    x, y = lists.where(F.col("group") != F.col("main")).alias("x"), lists.alias("y")
+    once = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    shared = F.least("x.left", "y.left")
+    enough = 100 * shared >= percent * (F.col("x.size") + F.col("y.size") - shared)
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & once & enough)
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words_each: int = 2, percent: int = 80) -> DataFrame:
     """Columns ``key``, ``n_shingles``, ``component_id`` (smallest key reachable by links, itself included) and ``kept``.
 
@@ -123,7 +184,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     classes = materialize(known.groupBy("same_set").agg(F.min(F.struct("id", "buckets")).alias("one"))
                           .select(F.col("one.id").alias("id"), "same_set", F.col("one.buckets").alias("buckets")))
     members = classes.select("id", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1").select("bucket", "centre")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "bucket"))
     stars = materialize(members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
 
@@ -134,22 +195,28 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
     links = similar(stars, sets, percent)
     groups = materialize(components(links))
 
-    # Further rounds: buckets whose members are in different groups, each with a new centre drawn by hash.
-    tried, turn = stars, 0
-    while True:
-        turn += 1
-        apart = members.select("id", "bucket").join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("group"))
-        order = F.xxhash64("bucket", "id", F.lit(turn))
-        draw = F.min(F.struct(order.alias("order"), F.col("id").alias("id"), F.col("group").alias("group")))
-        still = apart.groupBy("bucket").agg(draw.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        across = materialize(apart.join(still.select("bucket", "centre"), "bucket").where(F.col("group") != F.col("centre.group"))
-                             .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
-                             .join(tried, ["a", "b"], "left_anti"))
-        more = materialize(similar(across, sets, percent))
-        if more.isEmpty():
-            break
-        groups = materialize(components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)))
-        tried = tried.union(across)
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+
+    def joined(more: DataFrame) -> DataFrame:
+        more = materialize(more)
+        return groups if more.isEmpty() else materialize(components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)))
+
+    # Second star: large buckets whose members are in different groups, each with a centre drawn by hash.
+    apart = grouped(members.where(F.col("n") >= LARGE).select("id", "bucket"))
+    draw = F.min(F.struct(F.xxhash64("bucket", "id").alias("order"), F.col("id").alias("id"), F.col("group").alias("group")))
+    still = apart.groupBy("bucket").agg(draw.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    across = materialize(apart.join(still.select("bucket", "centre"), "bucket").where(F.col("group") != F.col("centre.group"))
+                         .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b")).distinct()
+                         .join(stars, ["a", "b"], "left_anti"))
+    if not across.isEmpty():
+        groups = joined(similar(across, sets, percent))
+
+    # The exact join, for all documents of buckets whose members are in different groups even now.
+    apart = grouped(members.select("id", "bucket"))
+    still = apart.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    unsettled = apart.join(still, "bucket", "left_semi").select("id", "group").distinct()
+    groups = joined(similar(candidates(materialize(sets.join(unsettled, "id")), percent), sets, percent))
 
     # Back to all documents: an id's class, then the class's component.
     of_class = classes.join(groups, "id", "left").select("same_set", F.coalesce("component", "id").alias("component"))

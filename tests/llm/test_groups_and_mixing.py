@@ -54,6 +54,17 @@ def test_near_duplicates_match_all_pairs(spark):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
+def test_few_alike_pages_among_many_of_one_template(spark):
+    # Any two pages share 211 of 265 word pairs, just too few for a link; pages k and 750 + k, for six k, share one more.
+    template = [f"t{k}" for k in range(212)]
+    own = [[f"p{page}x{k}" for k in range(27)] for page in range(1500)]
+    pairs = {750 + k: k for k in range(100, 700, 100)}
+    for b, a in pairs.items():
+        own[b] = own[a][:1] + own[b][1:]
+    docs = spark.createDataFrame([(i, " ".join(template + x)) for i, x in enumerate(own)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).where("not kept").collect()} == pairs
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.RandomState(2)
     centres = rng.normal(size=(15, 8))
