@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.session import materialize
@@ -24,10 +24,10 @@ from hourcast.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def document_sizes(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id") -> DataFrame:
-    """Columns ``key``, ``source`` and ``size``, the number of words."""
+def document_sizes(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", *more: Column) -> DataFrame:
+    """Columns ``key``, ``source`` and ``size``, the number of words, then ``more``."""
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.select(F.col(key), F.col(source).cast("string").alias("source"), size.alias("size"))
+    return docs.select(F.col(key), F.col(source).cast("string").alias("source"), size.alias("size"), *more)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -109,18 +109,20 @@ def round_copies(source: pd.DataFrame, most: float) -> np.ndarray:
 
 
 def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id", weights: tuple[int, ...] = (5, 2, 1),
-        share: float = 1.5, most: float = 2.0, slice_rows: int = 50_000) -> DataFrame:
+        share: float = 1.5, most: float = 2.0, slice_rows: int = 50_000,
+        order: Column | None = None) -> DataFrame:
     """Columns ``key``, ``size``, ``source_size``, ``target``, ``copies`` and ``taken`` (``copies`` times ``size``).
 
-    Documents of one source and size are dealt into slices of about ``slice_rows``, which are ordered independently.
+    Documents of one source and size are dealt into slices of about ``slice_rows``, which are ordered independently
+    by ``order``, a whole number; without it by the hash of ``key``.
     """
-    sizes = materialize(document_sizes(docs, text, source, key))
+    sizes = materialize(document_sizes(docs, text, source, key, *([] if order is None else [order.alias("order")])))
     targets = source_targets(sizes, weights, share, most)
     counts = sizes.groupBy("source", "size").agg(F.count("*").alias("n"))
     counts = materialize(counts.alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
                          .select("c.source", "place", "source_size", "target", "size", "n"))
     same = F.col("s.source").eqNullSafe(F.col("c.source")) & (F.col("s.size") == F.col("c.size"))
-    order = F.xxhash64(F.col("s." + key))
+    order = F.xxhash64(F.col("s." + key)) if order is None else F.col("s.order")
     dealt = (sizes.alias("s").join(counts.alias("c"), same)
              .select(F.col("s." + key).alias(key), "place", "source_size", "target", "s.size", order.alias("order"),
                      F.pmod(order, F.ceil(F.col("n") / slice_rows)).alias("slice")))

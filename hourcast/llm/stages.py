@@ -1,30 +1,48 @@
 """The operators as stages of one corpus: ``(spark, docs, tables)`` to the documents that go on.
 
-Each stage decides on the documents it is given.  Columns beyond those it reads pass through unchanged.
+Each stage decides on the rows it is given, whether their ids are null, repeated or unique.  Columns beyond those it reads
+pass through unchanged.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import mixing, near_duplicates, pseudonyms, quality_rules
 from hourcast.llm.queries import encode_and_digest, pseudonym_key
-from hourcast.session import materialize
+from hourcast.session import materialize, shared_dir
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, written to the shared folder so that it stays the same."""
+    folder = f"{shared_dir(spark)}/numbered/{uuid.uuid4().hex}"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that pass the fixed limits and the rules learned from ``labels``."""
-    statistics = materialize(quality_rules.text_statistics(docs))
-    rules = quality_rules.learn_rules(statistics, spark.read.parquet(f"{tables}/labels.parquet"))
-    rejected = statistics.where(quality_rules.base_failed() | ~quality_rules.verdict(rules)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that pass the fixed limits and the rules learned from ``labels``.
+
+    Each row is judged by statistics of its own text, counted a second time as it passes.
+    """
+    rules = quality_rules.learn_rules(materialize(quality_rules.text_statistics(docs)), spark.read.parquet(f"{tables}/labels.parquet"))
+    judged = quality_rules.text_statistics(docs.select("text", F.struct(*docs.columns).alias("_doc")), keep=("_doc",))
+    return judged.where(~quality_rules.base_failed() & quality_rules.verdict(rules)).select("_doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, at five words and 80% of the word runs."""
-    dropped = near_duplicates.near_duplicates(docs, words_each=5).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates, at five words and 80% of the word runs.
+
+    A row without an id stays only if no row of its group has one.
+    """
+    rows = numbered(spark, docs)
+    groups = near_duplicates.near_duplicates(rows, key="_row", words_each=5).select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,8 +51,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def take_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or twice."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    rows = numbered(spark, docs)
+    order = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    copies = mixing.mix(rows, key="_row", order=order).where("copies > 0").select("_row", "copies")
+    taken = rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return taken.select(*docs.columns)
 
 

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from hourcast.llm import stages
 
 
 def test_each_stage_feeds_the_next(spark, data_dir):
@@ -20,3 +21,20 @@ def test_each_stage_feeds_the_next(spark, data_dir):
             before = after
         docs = docs.checkpoint()
     assert docs.where("n_tokens is null or n_tokens = 0").count() == 0
+
+
+def test_stages_judge_rows_with_null_and_repeated_ids(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    fine = [" ".join(f"w{t}x{k}" for k in range(60)) for t in range(5)]
+    rows = [(1, fine[0], "a"), (1, "too short", "a"), (None, fine[1], "a"), (None, "short", "a"), (2, fine[2], "a"), (2, fine[2], "a"),
+            (None, fine[2], "a"), (None, fine[3], "b"), (3, fine[4], "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    of = lambda found: sorted(map(tuple, found.collect()), key=str)
+    good = stages.reject_low_quality(spark, docs, str(tmp_path))
+    assert of(good) == sorted([r for r in rows if "short" not in r[1]], key=str)
+    single = stages.keep_one_of_each_group(spark, good, str(tmp_path))
+    assert of(single) == sorted([rows[k] for k in (0, 2, 4, 7, 8)], key=str)
+    # Source a is due 5/7 of 1.5 times all words, more than twice its own: each row twice; b takes the rest.
+    many = spark.createDataFrame([(None, fine[0], "a")] * 3 + [(1, fine[1], "a")] * 3 + [(None, fine[2], "b")] * 6, docs.schema)
+    taken = stages.take_mix(spark, many, str(tmp_path)).groupBy("source").count().collect()
+    assert dict(map(tuple, taken)) == {"a": 12, "b": 6}
