@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = (r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-         r"|(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[.-]\d{4})(?!\w)")
-CARD = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7})(?!\w)"
+         r"|(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})(?!\w)")
+CARD = r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
 ADDRESS = rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\w)"
-DATE = r"(?<![\w-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\w-])"
+#: A time may follow the date; it stays.
+DATE = r"(?<![\w-])(?:19|20)\d\d-[01]\d-[0-3]\d(?:(?=[Tt]\d\d)|(?![\w-]))"
 ANY = "|".join((EMAIL, DATE, ADDRESS, PHONE, CARD))
 
-FIRST_DAY = "1904-01-01"
-#: Days from 1904 to 2099 are 147 times 487, so a day is two symbols without a rest.
-DAY_RADICES = (147, 487)
+FIRST_DAY = "1900-01-01"
+#: Days from 1900 to 2099 are 17 times 4297, so a day is two symbols without a rest.
+DAY_RADICES = (17, 4297)
 
 
 def characters(text: Column) -> Column:
