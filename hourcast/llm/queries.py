@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import (byte_pairs, language_id, mixing, near_duplicates, pseudonyms, quality_model, quality_rules,
-                          secret_scan, token_counts, vector_duplicates)
+from hourcast.llm import (byte_pairs, centroids, language_id, mixing, near_duplicates, pseudonyms, quality_model, quality_rules,
+                          secret_scan, sharding, source_divergence, token_counts, vector_duplicates)
 from hourcast.llm.text import remainder
 from hourcast.session import materialize, shared_dir
 
@@ -103,3 +103,21 @@ def encode_and_digest(docs: DataFrame) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's tokens and of the bytes they decode to."""
     return encode_and_digest(_table(spark, tables, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables: str, n_shards: int = 16) -> DataFrame:
+    """The shard of every document and its place there, each shard with the same mixture of sources."""
+    data = F.coalesce(F.encode("text", "UTF-8"), F.encode(F.lit(""), "UTF-8"))
+    sized = _table(spark, tables, "documents").select("doc_id", "source", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"))
+    placed = sharding.interleaved_shards(sized, n_shards, keep=("doc_id", "size", "text_crc32"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart in their terms, and which terms stand out in each."""
+    return source_divergence.divergence(_table(spark, tables, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding after three rounds, with the inertia of each cluster and of all."""
+    return centroids.with_inertia(*centroids.clustered(_table(spark, tables, "embeddings")))
