@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm.components import components
@@ -95,11 +95,10 @@ def vector_duplicates(vectors: DataFrame, vector: str = "embedding", key: str =
                           .agg(F.min(F.struct("id", "vector")).alias("one"), F.count("*").alias("n"))
                           .select("same", "one.*", "n", F.size("one.vector").alias("length")))
     n_pivots = min(max_pivots, 1 + classes.count() // rows_per_cell)
-    drawn = Window.partitionBy("length").orderBy(F.xxhash64("same"), "id")
-    chosen = classes.withColumn("rank", F.row_number().over(drawn)).where(F.col("rank") <= n_pivots).select("length", "vector").collect()
     pivots: dict[int, np.ndarray] = {}
-    for length in {r.length for r in chosen}:
-        pivots[length] = unit(np.array([r.vector for r in chosen if r.length == length]))
+    for r in classes.select("length").distinct().collect():
+        drawn = classes.where(F.col("length") == r.length).orderBy(F.xxhash64("same"), "id").limit(n_pivots)
+        pivots[r.length] = unit(np.array([x.vector for x in drawn.select("vector").collect()]))
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -120,7 +119,9 @@ def vector_duplicates(vectors: DataFrame, vector: str = "embedding", key: str =
     drawn_block = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     placed = (cells.join(F.broadcast(sizes), ["length", "cell"])
               .withColumn("block", F.when(F.col("visits"), F.col("homes") + drawn_block("guests")).otherwise(drawn_block("homes"))))
-    partner = F.when(F.col("visits"), F.sequence(F.lit(0), F.col("homes") - 1)).otherwise(F.sequence(F.lit(0), F.col("homes") + F.col("guests") - 1))
+    # Visitors of a cell without vectors of its own meet nobody there: a null list has no partners.
+    of_visitor = F.when(F.col("homes") > 0, F.sequence(F.lit(0), F.col("homes") - 1))
+    partner = F.when(F.col("visits"), of_visitor).otherwise(F.sequence(F.lit(0), F.col("homes") + F.col("guests") - 1))
     paired = (placed.withColumn("with", F.explode(partner))
               .select("length", "cell", F.least("block", "with").alias("p"), F.greatest("block", "with").alias("q"), "block", "id", "n", "point"))
 
