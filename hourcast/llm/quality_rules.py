@@ -150,9 +150,13 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, key: str = "doc_id", l
 
     Rows that fail the fixed limits teach nothing more.  Needs the columns of ``text_statistics``.
     """
-    sample = (labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("_label"))
-              .join(statistics, key).where(~base_failed())
-              .orderBy(F.xxhash64(key), key, "_label").limit(max_labelled)
+    labelled = (labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("_label"))
+                .join(statistics, key).where(~base_failed()).withColumn("_order", F.xxhash64(key)))
+    # The quantile leaves a little more than the rows wanted, so that tasks don't each send that many to be sorted.
+    share = 1.1 * max_labelled / max(1, labelled.count())
+    if share < 1 and labelled.where(F.col("_order") <= int((share - 0.5) * 2**64)).count() >= max_labelled:
+        labelled = labelled.where(F.col("_order") <= int((share - 0.5) * 2**64))
+    sample = (labelled.orderBy("_order", key, "_label").limit(max_labelled)
               .select("_label", *[c.alias(n) for n, c in ratios().items()]).toPandas())
     return cover(sample, sample["_label"].to_numpy() == 0, list(ratios())) if len(sample) else []
 
