@@ -22,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,8 +87,7 @@ def _sketcher(words_each: int):
         if not len(found):
             return 0, None, None
         buckets = bands(signature(found, look))
-        same_set = hash_words([found.tobytes()])
-        return len(found), int(same_set.view(np.int64)[0]), buckets.view(np.int64)
+        return len(found), xxhash.xxh3_128_digest(found.tobytes()), buckets.view(np.int64)
 
     return sketch
 
@@ -140,7 +140,8 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` holds ``id``, ``group`` and ``shingles``.  All sets are read in one order of shingles, rare ones first.  Two
     similar sets share one of their ``rarest`` shingles, and from the first one they share on, both must go on long enough
-    to hold all that they need to have in common.
+    to hold all that they need to have in common.  That depends only on the sizes of the sets and on what is left of them
+    from the shingle on.  So these shapes, which are few, are compared first, and members only where their shapes fit.
     """
     common = common_counters(sets)
 
@@ -162,12 +163,17 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
              .where("low < high").select("shingle", "main"))
     lists = materialize(lists.join(mixed, "shingle"))
     # Members of a shingle's largest group are on one side only, so they are never compared with each other.
-    x, y = lists.where(F.col("group") != F.col("main")).alias("x"), lists.alias("y")
-    once = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    shared = F.least("x.left", "y.left")
-    enough = 100 * shared >= percent * (F.col("x.size") + F.col("y.size") - shared)
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & once & enough)
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    others = lists.where(F.col("group") != F.col("main"))
+    shapes = lambda rows, *names: rows.select("shingle", F.col("size").alias(names[0]), F.col("left").alias(names[1])).distinct()
+    shared = F.least("x_left", "y_left")
+    enough = 100 * shared >= percent * (F.col("x_size") + F.col("y_size") - shared)
+    fitting = materialize(shapes(others, "x_size", "x_left").join(shapes(lists, "y_size", "y_left"), "shingle").where(enough))
+    x = others.select("shingle", F.col("size").alias("x_size"), F.col("left").alias("x_left"), F.col("id").alias("x_id"), F.col("group").alias("x_group"))
+    y = lists.select("shingle", F.col("size").alias("y_size"), F.col("left").alias("y_left"), F.col("id").alias("y_id"), F.col("group").alias("y_group"),
+                     (F.col("group") == F.col("main")).alias("y_main"))
+    once = F.col("y_main") | (F.col("x_id") < F.col("y_id"))
+    return (fitting.join(x, ["shingle", "x_size", "x_left"]).join(y, ["shingle", "y_size", "y_left"]).where((F.col("x_group") != F.col("y_group")) & once)
+            .select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words_each: int = 2, percent: int = 80) -> DataFrame:
@@ -175,7 +181,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
 
     ``key`` is an integer column.  Rows with a null key have null in ``component_id`` and are kept.
     """
-    fields = [("n_shingles", T.LongType()), ("same_set", T.LongType()), ("buckets", T.ArrayType(T.LongType(), False))]
+    fields = [("n_shingles", T.LongType()), ("same_set", T.BinaryType()), ("buckets", T.ArrayType(T.LongType(), False))]
     given = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = materialize(map_texts(given, "text", ["id"], fields, lambda: _sketcher(words_each)))
     known = sketches.where(F.col("id").isNotNull() & F.col("same_set").isNotNull())
