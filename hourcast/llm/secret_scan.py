@@ -14,7 +14,7 @@ import hashlib
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LEDGER = "blob binary, rules array<string>, spans array<struct<start:int,place:int,end:int,kind:string,rule:string>>"
@@ -41,26 +41,37 @@ RULES = (
 )
 
 
-def spans(text: Column, rule: Rule, place: int) -> Column:
-    """Matches of one rule from left to right, as code points from ``start`` to before ``end``."""
-    pattern = F.lit(rule.pattern)
+def pieces(text: Column, rule: Rule) -> Column:
+    """For each match from left to right, the characters between it and the one before, its own, and those of the group."""
     lengths = lambda parts: F.transform(parts, lambda x: F.length(x))
-    total = lambda values, n: F.aggregate(F.slice(values, F.lit(1), n), F.lit(0), lambda a, x: a + x)
-    between, found, wanted = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)), \
-        F.regexp_extract_all(text, pattern, F.lit(rule.group))
+    pattern = F.lit(rule.pattern)
+    zipped = F.arrays_zip(lengths(F.split(text, rule.pattern, -1)), lengths(F.regexp_extract_all(text, pattern, F.lit(0))),
+                          lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))))
+    named = F.transform(zipped, lambda z: F.struct(z["0"].alias("between"), z["1"].alias("found"), z["2"].alias("wanted")))
+    return F.when(text.rlike(rule.pattern), named)
 
-    def span(found_lengths: Column, between_lengths: Column, k: Column) -> Column:
-        start = total(between_lengths, k + 1) + total(found_lengths, k)
-        return F.struct(start.alias("start"), F.lit(place).alias("place"),
-                        (start + F.get(found_lengths, k)).alias("end"), F.lit(rule.kind).alias("kind"),
-                        F.lit(rule.version).alias("rule"))
 
-    sized = F.transform(lengths(wanted), lambda n, k: F.when(n >= rule.least, k))
-    kept = F.filter(sized, lambda k: k.isNotNull())
-    # The one-element array holds both lists of lengths, so that they are worked out once for all matches.
-    both = F.array(F.struct(lengths(found).alias("found"), lengths(between).alias("between"), kept.alias("kept")))
-    all_spans = F.flatten(F.transform(both, lambda b: F.transform(b["kept"], lambda k: span(b["found"], b["between"], k))))
-    return F.when(text.rlike(rule.pattern), all_spans)
+def spans(contents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """``blob``, ``rules`` and ``spans`` for each row of ``blob``, ``missing`` and ``content``, read by the missing rules.
+
+    A match starts after all that its text holds before it: one running sum over the pieces of each text and rule.
+    Spans are given as code points from ``start`` to before ``end``.
+    """
+    seen = F.struct(F.lit(-1).alias("place"), F.array(F.struct(*[F.lit(0).alias(c) for c in ("between", "found", "wanted")])).alias("pieces"))
+    read = [F.struct(F.lit(i).alias("place"), F.when(F.array_contains("missing", r.version), pieces(F.col("content"), r)).alias("pieces"))
+            for i, r in enumerate(rules)]
+    # Place -1 stands for the text itself, so that one without a match has a row too.
+    cut = (contents.withColumn("row", F.monotonically_increasing_id()).select("row", "blob", "missing", F.explode(F.array(seen, *read)).alias("by"))
+           .select("row", "blob", "missing", "by.place", F.posexplode("by.pieces").alias("at", "piece")).repartition("row"))
+    before = Window.partitionBy("row", "place").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.col("piece.between") + F.col("piece.found")).over(before), F.lit(0)) + F.col("piece.between")
+    of_rule = lambda values: F.get(F.array(*map(F.lit, values)), F.col("place"))
+    span = F.struct(F.col("start").cast("int").alias("start"), "place", (F.col("start") + F.col("piece.found")).cast("int").alias("end"),
+                    of_rule([r.kind for r in rules]).alias("kind"), of_rule([r.version for r in rules]).alias("rule"))
+    long_enough = (F.col("place") >= 0) & (F.col("piece.wanted") >= of_rule([r.least for r in rules]))
+    return (cut.withColumn("start", start).groupBy("row")
+            .agg(F.first("blob").alias("blob"), F.first("missing").alias("rules"), F.collect_list(F.when(long_enough, span)).alias("spans"))
+            .drop("row"))
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -94,13 +105,9 @@ def scan(versions: DataFrame, ledger: str, text: str = "text", keep: tuple[str,
     to_scan = (contents.alias("p").join(unseen.alias("u"), (F.col("p.blob") == F.col("u.blob")) & same_path)
                .select("u.blob", "missing", "content"))
     none = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,rule:string>>")
-    found = [F.coalesce(F.when(F.array_contains("missing", r.version), spans(F.col("content"), r, i)), none)
-             for i, r in enumerate(rules)]
-    (to_scan.select("blob", F.col("missing").alias("rules"), F.concat(*found).alias("spans"))
-     .write.mode("append").parquet(ledger))
-    findings = (read_ledger(spark, ledger).where(F.size("spans") > 0).groupBy("blob")
-                .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("spans"))
-                .select("blob", F.filter("spans", lambda s: s["rule"].isin(current)).alias("spans")))
+    spans(to_scan, rules).write.mode("append").parquet(ledger)
+    findings = (read_ledger(spark, ledger).select("blob", F.explode("spans").alias("span")).where(F.col("span.rule").isin(current))
+                .groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("spans")))
     return (addressed.join(findings, "blob", "left")
             .select("path.*", F.coalesce("spans", none).alias("spans")))
 
