@@ -6,21 +6,13 @@ pass through unchanged.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.llm import mixing, near_duplicates, pseudonyms, quality_rules
 from hourcast.llm.queries import encode_and_digest, pseudonym_key
-from hourcast.session import materialize, shared_dir
-
-
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row in ``_row``, written to the shared folder so that it stays the same."""
-    folder = f"{shared_dir(spark)}/numbered/{uuid.uuid4().hex}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+from hourcast.llm.rows import free_name, numbered
+from hourcast.session import materialize
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -38,11 +30,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
     A row without an id stays only if no row of its group has one.
     """
-    rows = numbered(spark, docs)
-    groups = near_duplicates.near_duplicates(rows, key="_row", words_each=5).select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, row = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, key=row, words_each=5).select(row, "component_id")
+    named = rows.select(row, "doc_id").select(row, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row")).alias("name"))
+    kept = groups.join(named, row).groupBy("component_id").agg(F.min("name").alias("name")).select(F.col("name.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -51,11 +43,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 def take_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or twice."""
-    rows = numbered(spark, docs)
+    rows, row = numbered(docs)
     order = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    copies = mixing.mix(rows, key="_row", order=order).where("copies > 0").select("_row", "copies")
-    taken = rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return taken.select(*docs.columns)
+    times = free_name(docs, "copies")
+    copies = mixing.mix(rows, key=row, order=order).where("copies > 0").select(row, F.col("copies").cast("int").alias(times))
+    taken = rows.join(copies, row)
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), times)).alias(times)).select(*docs.columns)
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 
 from hourcast.llm.components import components
 from hourcast.llm.mixing import mix
-from hourcast.llm.near_duplicates import near_duplicates
+from hourcast.llm.near_duplicates import candidates, near_duplicates, shingles
 from hourcast.llm.vector_duplicates import vector_duplicates
 
 
@@ -81,6 +81,25 @@ def test_vector_links_match_all_pairs(spark):
         assert (r.n_links, r.component_id, r.kept) == (links, component, component == r.vec_id)
 
 
+def test_links_of_scaled_copies_with_many_pivots(spark):
+    rng = np.random.RandomState(8)
+    rows = [list(map(float, rng.normal(size=3))) for _ in range(60)]
+    rows += [[k * x for x in rows[i]] for i in range(60) for k in (2.0, 0.5, 3.7)]
+    x = np.array(rows) / np.linalg.norm(rows, axis=1)[:, None]
+    near = x @ x.T >= 0.9
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    for r in vector_duplicates(table, rows_per_cell=4, block=16).collect():
+        assert r.n_links == near[r.vec_id].sum() - 1
+
+
+def test_pages_of_one_template_are_told_apart_by_their_shapes(spark):
+    # Any two pages share 211 of 265 word pairs: too few for a link, so no two pages need to be compared.
+    template = [f"t{k}" for k in range(212)]
+    pages = [" ".join(template + [f"p{page}x{k}" for k in range(27)]) for page in range(400)]
+    docs = spark.createDataFrame([(i, i, shingles(t).tobytes()) for i, t in enumerate(pages)], "id long, group long, shingles binary")
+    assert candidates(docs, 80).count() == 0
+
+
 def test_mix_meets_capped_targets(spark):
     rng = np.random.RandomState(3)
     sizes = rng.randint(1, 60, 900)

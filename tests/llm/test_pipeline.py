@@ -38,3 +38,17 @@ def test_stages_judge_rows_with_null_and_repeated_ids(spark, tmp_path):
     many = spark.createDataFrame([(None, fine[0], "a")] * 3 + [(1, fine[1], "a")] * 3 + [(None, fine[2], "b")] * 6, docs.schema)
     taken = stages.take_mix(spark, many, str(tmp_path)).groupBy("source").count().collect()
     assert dict(map(tuple, taken)) == {"a": 12, "b": 6}
+
+
+def test_stages_take_empty_tables_and_any_column_names(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    fine = [" ".join(f"w{t}x{k}" for k in range(60)) for t in range(3)]
+    names = ["doc_id", "text", "source", "copies", "copy", "_row", "size", "place", "component_id", "n_words"]
+    docs = spark.createDataFrame([(i, t, "a", *"bcdefgh") for i, t in enumerate(fine)], names)
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, empty = stage(spark, docs, str(tmp_path)), stage(spark, empty, str(tmp_path))
+        assert docs.columns == names and {tuple(r)[3:] for r in docs.collect()} == {tuple("bcdefgh")}
+        assert empty.columns == names and empty.count() == 0
+    last = corpus_pipeline.STAGES[-1][1]
+    assert last(spark, docs, str(tmp_path)).count() == docs.count() and last(spark, empty, str(tmp_path)).count() == 0
