@@ -92,7 +92,7 @@ def test_refresh_includes_gaps_and_ties(spark, tmp_path):
     assert refreshed("2013-03-06 00:00:00") == full()
     # records that land later with the newest receipt time already counted, and a later time that leaves a gap
     late = spark.createDataFrame(trip_rows([dt.datetime(2013, 3, 11, 20, 10)] * 6, seed=3), TRIP_SCHEMA)
-    late.withColumn("received_at", F.lit(newest)).write.mode("append").parquet(f"{tables}/taxi_trips.parquet")
+    late.withColumn("received_at", F.lit(newest).cast("timestamp_ntz")).write.mode("append").parquet(f"{tables}/taxi_trips.parquet")
     assert refreshed("2013-05-01 00:00:00") == full()
     assert refreshed("2013-03-06 00:00:00") == full()
 
