@@ -70,6 +70,12 @@ def day_rows(events: DataFrame, time_col: str = TIME, keys: Sequence[str] = ())
     )
 
 
+def summed_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Day rows of finer series added up to one row per ``keys`` and date."""
+    sums = F.array(*[F.sum(F.get("hour_counts", F.lit(h))).cast("long") for h in HOURS])
+    return days.groupBy(*keys, "pickup_date").agg(sums.alias("hour_counts"))
+
+
 def day_rows_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`day_rows` built from stored hourly counts (``pickup_date, pickup_hour, pickups``)."""
     aggs = [
@@ -82,7 +88,7 @@ def day_rows_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
-def _hour_mask(hour_counts: str = "hour_counts") -> Column:
+def hour_mask(hour_counts: str = "hour_counts") -> Column:
     """24-bit mask of the hours with at least one event."""
     return F.expr(
         f"aggregate(sequence(0, 23), 0, (acc, h) -> acc | IF(element_at({hour_counts}, h + 1) > 0, shiftleft(1, h), 0))"
@@ -101,7 +107,7 @@ def observed_dates(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def observed_hours(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct hours of day (0-23) with at least one event on any date, per series."""
-    mask = days.groupBy(*keys).agg(F.bit_or(_hour_mask()).alias("_mask"))
+    mask = days.groupBy(*keys).agg(F.bit_or(hour_mask()).alias("_mask"))
     return mask.select(*keys, F.explode(_hours_in("_mask")).alias("pickup_hour"))
 
 
@@ -113,7 +119,7 @@ def observed_hour_counts(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
-def zero_filled(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def zero_filled(days: DataFrame, keys: Sequence[str] = (), hours: Column | None = None) -> DataFrame:
     """The hour grid with each hour's count (0 when no event) and its grid neighbours.
 
     The grid pairs every observed date with every observed hour of day of the
@@ -122,7 +128,8 @@ def zero_filled(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``pickups_hour_lag_1`` / ``pickups_hour_lead_1`` are the zero-filled counts
     of the previous / next grid row in time order (NULL at the ends); they
     cross midnight and absent dates.  ``date_rank`` numbers the series' dates
-    from 1 and ``hour_number`` orders its hours.
+    from 1 and ``hour_number`` orders its hours.  ``hours`` replaces the
+    series' hour mask, for grids that depend on more than the given rows.
     """
     by_date = Window.partitionBy(*keys).orderBy("pickup_date")
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -130,7 +137,7 @@ def zero_filled(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         *keys,
         "pickup_date",
         "hour_counts",
-        F.bit_or(_hour_mask()).over(whole).alias("_mask"),
+        (F.bit_or(hour_mask()).over(whole) if hours is None else hours).alias("_mask"),
         F.row_number().over(by_date).cast("long").alias("date_rank"),
     )
     grid = ranked.select(
@@ -192,16 +199,16 @@ INTERNAL_COLUMNS = ["hour_number", "date_rank"]
 
 
 def repaired_series_from_days(days: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON_HOURS,
-                              internal: bool = False) -> DataFrame:
+                              internal: bool = False, hours: Column | None = None) -> DataFrame:
     """The repaired hourly series built from :func:`day_rows`.
 
     The grid is zero-filled and every isolated zero is replaced by
     ``(previous + next) div 2`` in one pass over the zero-filled neighbours;
     runs of zeros, and zeros in the first or last row, stay 0.  With
     ``internal`` the ordering helpers ``hour_number`` and ``date_rank`` are
-    kept for later windows.
+    kept for later windows.  ``hours`` is passed on to :func:`zero_filled`.
     """
-    filled = zero_filled(days, keys)
+    filled = zero_filled(days, keys, hours)
     repaired = filled.select(*keys, TIME, "pickup_date", *INTERNAL_COLUMNS, repaired_count().alias("pickups"))
     out = with_target_calendar(repaired, horizon)
     return out.select(*keys, *SERIES_COLUMNS, *(INTERNAL_COLUMNS if internal else []))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourcast import HORIZON_HOURS
 from hourcast.functions.factors import DW_FACTOR, HOUR_FACTOR
-from hourcast.operators import audits, series
+from hourcast.operators import audits, known, series
 from hourcast.operators.features import (
     FEATURE_COLUMNS,
     daily_totals,
@@ -199,6 +199,12 @@ def build_training_table(spark: SparkSession, tables: str) -> DataFrame:
     return store_for(spark, tables).replace("pickups_train", training(spark, tables))
 
 
+def training_table_as_known(spark: SparkSession, tables: str) -> DataFrame:
+    """The training table with every hour as the feed had delivered it by its end, stored as ``pickups_train_as_known``."""
+    receipts = materialize(known.receipt_days(trips(spark, tables)))
+    return store_for(spark, tables).replace("pickups_train_as_known", known.training_table_as_known(receipts))
+
+
 def preview_training_rows(spark: SparkSession, tables: str) -> DataFrame:
     """The first 100 training rows in id order."""
     return audits.preview(training(spark, tables), 100)
