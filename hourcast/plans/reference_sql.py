@@ -436,3 +436,21 @@ VARIABLE_INFO = f"""{_with(_TRAIN)}
   WHERE target_pickup_datetime < TIMESTAMP '2013-04-13 00:00:00'
      OR pickup_datetime >= TIMESTAMP '2013-04-13 00:00:00')
 {_variable_rows()}"""
+
+FORECAST_INTERVALS = """
+WITH forecasts AS (SELECT DISTINCT * FROM pickup_forecasts),
+errors AS (
+  SELECT model_key, model_version, pickup_zone_id, target_pickup_datetime, abs(forecasted_pickups - target_pickups) AS error
+  FROM forecasts WHERE forecasted_pickups IS NOT NULL AND target_pickups IS NOT NULL),
+known AS (
+  SELECT f.model_key, f.model_version, f.pickup_zone_id, f.pickup_datetime, count(e.error) AS n_errors,
+         list(e.error ORDER BY e.error) FILTER (e.error IS NOT NULL) AS by_size
+  FROM (SELECT DISTINCT model_key, model_version, pickup_zone_id, pickup_datetime FROM forecasts) f
+  LEFT JOIN errors e ON e.model_key = f.model_key AND e.model_version = f.model_version
+    AND e.pickup_zone_id IS NOT DISTINCT FROM f.pickup_zone_id AND e.target_pickup_datetime <= f.pickup_datetime
+  GROUP BY ALL),
+widths AS (SELECT * EXCLUDE (by_size), by_size[(9 * (n_errors + 1) + 9) // 10] AS width FROM known)
+SELECT f.*, w.n_errors, f.forecasted_pickups - w.width AS lower, f.forecasted_pickups + w.width AS upper
+FROM forecasts f JOIN widths w ON w.model_key = f.model_key AND w.model_version = f.model_version
+  AND w.pickup_zone_id IS NOT DISTINCT FROM f.pickup_zone_id AND w.pickup_datetime = f.pickup_datetime
+"""

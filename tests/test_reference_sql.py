@@ -67,6 +67,7 @@ JOBS = [
     (pickups.weekly_pickup_profile, sql.WEEKLY_PICKUP_PROFILE),
     (quality.forecast_errors_by_zone, sql.FORECAST_ERRORS_BY_ZONE),
     (quality.forecast_run_history, sql.FORECAST_RUN_HISTORY),
+    (quality.forecast_intervals, sql.FORECAST_INTERVALS),
 ]
 
 SCALES = ["sf0.001", "odd"]
