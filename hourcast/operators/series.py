@@ -76,6 +76,20 @@ def summed_days(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return days.groupBy(*keys, "pickup_date").agg(sums.alias("hour_counts"))
 
 
+def on_shared_grid(days: DataFrame, key: str) -> DataFrame:
+    """Day rows of every series for the dates of all series together, and the hours of all in ``grid_hours``.
+
+    Give ``grid_hours`` to :func:`zero_filled` as its hours.  Keys are never NULL.
+    """
+    shared = days.agg(F.collect_set("pickup_date").alias("dates"), F.bit_or(hour_mask()).alias("hours")).first()
+    if not shared.dates:
+        return days.withColumn("grid_hours", F.lit(0))
+    every = days.select(key).distinct().withColumn("pickup_date", F.explode(F.lit(shared.dates)))
+    none = F.array_repeat(F.lit(0).cast("long"), len(HOURS))
+    return (every.join(days, [key, "pickup_date"], "left")
+            .select(key, "pickup_date", F.coalesce("hour_counts", none).alias("hour_counts"), F.lit(shared.hours).alias("grid_hours")))
+
+
 def day_rows_from_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`day_rows` built from stored hourly counts (``pickup_date, pickup_hour, pickups``)."""
     aggs = [
