@@ -45,17 +45,17 @@ def apply_new_records(store: TableStore, name: str, trips: DataFrame, received:
     """Bring the stored counts up to date with the records received at or after ``received``; returns hourly totals.
 
     Receipt dates are replaced, never added to: every date from the earlier of ``received`` and the last stored one is
-    counted again.  Records that fell between two runs, or share their receipt time with counted ones, are therefore
-    included once, and a rerun that finds the same counts stores nothing.
+    counted again, and so are the records without a receipt time.  Records that fell between two runs, or share their
+    receipt time with counted ones, are therefore included once, and a rerun that finds the same counts stores nothing.
     """
     base = store.version(name)
     stored = store.read(name)
     last = stored.agg(F.max("received_date")).first()[0]
     first = F.lit(received).cast("timestamp_ntz").cast("date")
     first = F.least(first, F.lit(last)) if last else first
-    batch = trips.where(F.col("received_at") >= first.cast("timestamp_ntz"))
+    batch = trips.where((F.col("received_at") >= first.cast("timestamp_ntz")) | F.col("received_at").isNull())
     counted = receipt_counts(batch).persist()
-    before = stored.where(F.col("received_date") >= first)
+    before = stored.where((F.col("received_date") >= first) | F.col("received_date").isNull())
     if not (counted.exceptAll(before).isEmpty() and before.exceptAll(counted).isEmpty()):
         newest = batch.agg(F.max("received_at")).first()[0]
         kept = stored.where(F.col("received_date") < first)

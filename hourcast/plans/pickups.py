@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourcast import HORIZON_HOURS
 from hourcast.functions.factors import DW_FACTOR, HOUR_FACTOR
-from hourcast.operators import audits, known, series
+from hourcast.operators import audits, known, outages, series, shifts
 from hourcast.operators.features import (
     FEATURE_COLUMNS,
     daily_totals,
@@ -284,6 +284,22 @@ def build_event_type_training_tables(spark: SparkSession, tables: str) -> DataFr
 
 
 
+def smoothed_gap_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Each zone's probable pickups in the hours that the whole feed lost, with their variance.
+
+    Every zone's hourly series, with these hours filled, is stored as ``zone_pickups_gaps_filled``.
+    """
+    found = materialize(series.day_rows(trips(spark, tables), keys=ZONE))
+    stored = store_for(spark, tables).replace("zone_pickups_gaps_filled", outages.filled_series(found, ZONE[0]))
+    return stored.where("lost").select(*ZONE, series.TIME, F.col("pickups").alias("estimate"), "variance")
+
+
+def demand_level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    """The stretches of dates over which each zone's share of all pickups held, stored as ``demand_level_shifts``."""
+    days = materialize(series.hourly_counts(trips(spark, tables), keys=ZONE).groupBy(*ZONE, "pickup_date").agg(F.sum("pickups").alias("pickups")))
+    return store_for(spark, tables).replace("demand_level_shifts", shifts.level_shifts(days, ZONE[0]))
+
+
 def weekly_pickup_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Average repaired pickups per weekday (Sunday 1) and hour of day: the seasonal shape the models learn.
 

@@ -14,7 +14,7 @@ from hourcast.ml import models
 from hourcast.operators import registry
 from hourcast.plans import pickups, store_for, table_path
 from hourcast.plans.modelling import fit_on_split
-from hourcast.session import shared_dir
+from hourcast.session import materialize, shared_dir
 from hourcast.sources.schemas import REGISTRY_SCHEMA
 from hourcast.sources.tables import read_declared
 
@@ -102,6 +102,42 @@ def train_and_register_boosted(spark: SparkSession, tables: str, model_key: str
     return added.select("model_key", "version", "algorithm", "train_rows", "params", "trained_at")
 
 
+def retrain_and_promote(spark: SparkSession, tables: str, model_key: str = DEFAULT_KEY, current_until: str = "2013-03-30 00:00:00",
+                        challenger_until: str = pickups.DEFAULT_CUTOFF) -> DataFrame:
+    """Retrain the boosted model on newer hours and register it only if it beats the current one on later hours.
+
+    The current model learns from targets before ``current_until`` and is registered first; the challenger learns from
+    those before ``challenger_until``.  Both forecast the labelled hours from then on.  The result has one row each,
+    and exactly one is ``in_use``.
+    """
+    table = materialize(models.fit_rows(pickups.training(spark, tables)))
+    at = lambda time: F.lit(time).cast("timestamp_ntz")
+    test = table.where(F.col("pickup_datetime") >= at(challenger_until))
+    params = {**models.BOOSTED_PARAMS, "horizon_hours": HORIZON_HOURS}
+
+    def fitted(until: str):
+        train = table.where(F.col("target_pickup_datetime") < at(until)).persist()
+        fit = models.fit_boosted(train)
+        train.unpersist()
+        return fit
+
+    def judged(model: PipelineModel):
+        return models.regression_metrics(models.predict(model, test, [models.LABEL])).first()
+
+    current = fitted(current_until)
+    register_model(spark, tables, current, model_key, params)
+    row, model = load_registered(spark, tables, model_key)
+    old = judged(model)
+    challenger = fitted(challenger_until)
+    new = judged(challenger.model)
+    better = new.rmse is not None and new.rmse < old.rmse
+    version = register_model(spark, tables, challenger, model_key, params).first().version if better else None
+    return spark.createDataFrame(
+        [("current", row.version, current.train_rows, old.n_rows, old.rmse, not better),
+         ("challenger", version, challenger.train_rows, new.n_rows, new.rmse, better)],
+        "role string, version long, n_train_rows long, n_test_rows long, rmse double, in_use boolean")
+
+
 TEST_QUERY = "SELECT * FROM pickups_test_split"
 
 

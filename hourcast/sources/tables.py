@@ -42,6 +42,15 @@ def _other_schemas(declared: T.StructType):
     return check
 
 
+def require_schema(files: DataFrame, schema: T.StructType) -> None:
+    """Raise :class:`SchemaMismatch` unless every Parquet file listed in column ``file`` carries exactly ``schema``.
+
+    The files' footers are read by parallel tasks.
+    """
+    for file, found in files.mapInPandas(_other_schemas(schema), "file string, found string").take(1):
+        raise SchemaMismatch(f"{file}: found {found}, declared {schema.simpleString()}")
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet files and insist that they carry exactly ``schema``.
 
@@ -52,12 +61,10 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """
     given = spark.read.parquet(path)
     files = given.inputFiles()
-    other = [] if _same_fields(given.schema, schema) else [(path, given.schema.simpleString())]
-    if not other and len(files) > 1:
-        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000))
-        other = listed.mapInPandas(_other_schemas(schema), "file string, found string").take(1)
-    for file, found in other:
-        raise SchemaMismatch(f"{file}: found {found}, declared {schema.simpleString()}")
+    if not _same_fields(given.schema, schema):
+        raise SchemaMismatch(f"{path}: found {given.schema.simpleString()}, declared {schema.simpleString()}")
+    if len(files) > 1:
+        require_schema(spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 1000)), schema)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -23,8 +23,11 @@ from hourcast.functions.calendar import hour_start, shift_hours
 from hourcast.session import shared_dir
 from hourcast.sources.schemas import TRIP_SCHEMA
 from hourcast.sources.store import TableStore
+from hourcast.sources.tables import require_schema
 
 TIME = "pickup_datetime"
+#: The file that a streamed record comes from.
+FILE = "_trip_file"
 
 
 def source_id(source: str, pattern: str) -> str:
@@ -34,11 +37,11 @@ def source_id(source: str, pattern: str) -> str:
 
 def trip_stream(spark: SparkSession, source: str, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Trip files landing in ``source`` (matching ``pattern``) as a stream with the declared schema."""
+    """Trip files landing in ``source`` (matching ``pattern``) as a stream with the declared schema, and their paths."""
     reader = spark.readStream.schema(TRIP_SCHEMA).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(source).select("*", F.col("_metadata.file_path").alias(FILE))
 
 
 def batch_counts(batch: DataFrame, keys: Sequence[str] = (), measures: dict | None = None) -> DataFrame:
@@ -77,9 +80,17 @@ class CountMerge:
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str):
-    """Process everything that has landed, then stop (``availableNow``)."""
+    """Process everything that has landed, then stop (``availableNow``).
+
+    A batch with a file of another schema fails before anything of it is stored; read as they are, its records would
+    lose the columns it lacks.
+    """
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        require_schema(batch.select(F.col(FILE).alias("file")).distinct(), TRIP_SCHEMA)
+        sink(batch.drop(FILE), batch_id)
+
     q = (
-        stream.writeStream.foreachBatch(sink)
+        stream.writeStream.foreachBatch(checked)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from fixtures import nine_day_times, write_trip_table
 from hourcast.operators import registry
+from hourcast.plans import registry as plans
+from hourcast.sources.schemas import REGISTRY_SCHEMA
 from hourcast.sources.store import StaleVersion, TableStore
 
 SCHEMA = "registry_id bigint, model_key string, version bigint, algorithm string, trained_at timestamp_ntz"
@@ -68,3 +71,19 @@ def test_of_two_competing_merges_one_fails_and_can_be_retried(spark, tmp_path):
         merge(base, 2)
     merge(store.version("t"), 2)
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
+
+
+def test_a_challenger_is_registered_only_if_it_wins(spark, tmp_path):
+    tables = write_trip_table(spark, str(tmp_path), [t for (t,) in nine_day_times()])
+    spark.createDataFrame([], REGISTRY_SCHEMA).write.parquet(f"{tables}/model_registry.parquet")
+    stored = lambda: plans.registry_of_record(spark, tables).count()
+    both = plans.retrain_and_promote(spark, tables, current_until="2013-03-11 06:00:00", challenger_until="2013-03-11 10:00:00")
+    current, challenger = both.orderBy(F.desc("role")).collect()
+    assert current.version == 1 and current.in_use != challenger.in_use and current.n_test_rows == challenger.n_test_rows == 9
+    assert challenger.in_use == (challenger.rmse < current.rmse) and challenger.version == (2 if challenger.in_use else None)
+    assert stored() == 1 + challenger.in_use
+    # Without later hours there is nothing to win by.
+    before = stored()
+    rows = plans.retrain_and_promote(spark, tables, current_until="2013-03-11 06:00:00", challenger_until="2013-03-20 00:00:00").collect()
+    assert [(r.role, r.version, r.rmse, r.in_use) for r in rows] == [("current", before + 1, None, True), ("challenger", None, None, False)]
+    assert stored() == before + 1

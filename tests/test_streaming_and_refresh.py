@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fixtures import nine_day_times, trip_rows, write_trip_table
@@ -108,6 +110,24 @@ def test_stream_reads_a_file_and_a_folder_of_parts(spark, tmp_path):
             assert sorted(map(tuple, found)) == want
 
 
+def test_records_without_a_receipt_time_count_once(spark, tmp_path):
+    rows = trip_rows([t for (t,) in nine_day_times()])
+    rows = [(*r[:10], None, r[11]) if i % 50 == 0 else r for i, r in enumerate(rows)]
+    spark.createDataFrame(rows, TRIP_SCHEMA).write.parquet(f"{tmp_path}/taxi_trips.parquet")
+    for received in ("2013-03-06 00:00:00", "2013-03-10 00:00:00"):
+        counts = incremental.upsert_hourly_pickup_counts(spark, str(tmp_path), received)
+        assert counts.agg(F.sum("pickups")).first()[0] == len(rows)
+
+
+def test_stream_refuses_files_of_another_schema(spark, tmp_path):
+    rows = trip_rows([t for (t,) in nine_day_times()][:20])
+    land(spark, rows, str(tmp_path), "part-0")
+    assert hourly.maintain_hourly_counts(spark, f"{tmp_path}/landing").agg(F.sum("pickups")).first()[0] == 20
+    spark.createDataFrame(rows, TRIP_SCHEMA).drop("pickup_datetime").write.parquet(f"{tmp_path}/landing/part-1.parquet")
+    with pytest.raises(StreamingQueryException, match="SchemaMismatch"):
+        hourly.maintain_hourly_counts(spark, f"{tmp_path}/landing/*")
+
+
 def test_ingest_accepts_and_quarantines(spark, tmp_path):
     tables = write_trip_table(spark, str(tmp_path), [t for (t,) in nine_day_times()][:50] + [None, None])
     out = incremental.ingest_trip_feed(spark, tables)
