@@ -162,18 +162,21 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
     mixed = (lists.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"))
              .where("low < high").select("shingle", "main"))
     lists = materialize(lists.join(mixed, "shingle"))
+    def enough():
+        shared = F.least("x.left", "y.left")
+        return (F.col("x.shingle") == F.col("y.shingle")) & (100 * shared >= percent * (F.col("x.size") + F.col("y.size") - shared))
+
+    def fitting(rows: DataFrame, others: DataFrame) -> DataFrame:
+        shape = ["shingle", "size", "left"]
+        fit = rows.select(*shape).distinct().alias("x").join(others.select(*shape).distinct().alias("y"), enough(), "left_semi")
+        return rows.join(fit, shape, "left_semi")
+
     # Members of a shingle's largest group are on one side only, so they are never compared with each other.
     others = lists.where(F.col("group") != F.col("main"))
-    shapes = lambda rows, *names: rows.select("shingle", F.col("size").alias(names[0]), F.col("left").alias(names[1])).distinct()
-    shared = F.least("x_left", "y_left")
-    enough = 100 * shared >= percent * (F.col("x_size") + F.col("y_size") - shared)
-    fitting = materialize(shapes(others, "x_size", "x_left").join(shapes(lists, "y_size", "y_left"), "shingle").where(enough))
-    x = others.select("shingle", F.col("size").alias("x_size"), F.col("left").alias("x_left"), F.col("id").alias("x_id"), F.col("group").alias("x_group"))
-    y = lists.select("shingle", F.col("size").alias("y_size"), F.col("left").alias("y_left"), F.col("id").alias("y_id"), F.col("group").alias("y_group"),
-                     (F.col("group") == F.col("main")).alias("y_main"))
-    once = F.col("y_main") | (F.col("x_id") < F.col("y_id"))
-    return (fitting.join(x, ["shingle", "x_size", "x_left"]).join(y, ["shingle", "y_size", "y_left"]).where((F.col("x_group") != F.col("y_group")) & once)
-            .select(F.least("x_id", "y_id").alias("a"), F.greatest("x_id", "y_id").alias("b")).distinct())
+    x, y = fitting(others, lists).alias("x"), fitting(lists, others).alias("y")
+    once = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    return (x.join(y, enough() & (F.col("x.group") != F.col("y.group")) & once)
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words_each: int = 2, percent: int = 80) -> DataFrame:
