@@ -92,8 +92,8 @@ def test_links_of_scaled_copies_with_many_pivots(spark):
         assert r.n_links == near[r.vec_id].sum() - 1
 
 
-def test_pages_of_one_template_are_told_apart_by_their_shapes(spark):
-    # Any two pages share 211 of 265 word pairs: too few for a link, so no two pages need to be compared.
+def test_pages_of_one_template_give_no_candidates(spark):
+    # Any two pages share 211 of 265 word pairs: too few for a link.
     template = [f"t{k}" for k in range(212)]
     pages = [" ".join(template + [f"p{page}x{k}" for k in range(27)]) for page in range(400)]
     docs = spark.createDataFrame([(i, i, shingles(t).tobytes()) for i, t in enumerate(pages)], "id long, group long, shingles binary")
