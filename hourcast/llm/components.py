@@ -13,12 +13,13 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` holds the ids ``a`` and ``b``, in any order, repeats and self-links allowed.  Each round merges every
     node into the neighbour (or itself) whose hash is smallest and keeps the links between different merged nodes, so
-    the graph shrinks by a constant factor whatever its shape.  Only mergers of the round are joined, no list of
+    the graph shrinks by a constant factor whatever its shape.  The first round takes the smallest id instead, which
+    settles stars around their smallest member at once.  Only mergers of the round are joined, no list of
     neighbours is ever built.
     """
     edges = materialize(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     merged = None
-    rank = lambda c: F.struct(F.xxhash64(c, F.lit(turn)).alias("hash"), F.col(c).alias("id"))
+    rank = lambda c: F.struct((F.xxhash64(c, F.lit(turn)) if turn else F.col(c)).alias("hash"), F.col(c).alias("id"))
     turn = 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))

@@ -199,8 +199,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wo
         return rows.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
 
     def joined(more: DataFrame) -> DataFrame:
+        """The groups after ``more`` links, which join whole groups, so that only links between groups are followed."""
         more = materialize(more)
-        return groups if more.isEmpty() else materialize(components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)))
+        if more.isEmpty():
+            return groups
+        ends = groups.toDF("a", "x"), groups.toDF("b", "y")
+        between = (more.join(ends[0], "a", "left").join(ends[1], "b", "left")
+                   .select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
+        merged = materialize(components(between))
+        known = groups.join(merged.toDF("component", "into"), "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+        return materialize(known.union(merged.join(groups, "id", "left_anti")))
 
     # Second star: large buckets whose members are in different groups, each with a centre drawn by hash.
     apart = grouped(members.where(F.col("n") >= LARGE).select("id", "bucket"))
