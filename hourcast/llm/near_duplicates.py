@@ -140,7 +140,8 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` holds ``id``, ``group`` and ``shingles``.  All sets are read in one order of shingles, rare ones first.  Two
     similar sets share one of their ``rarest`` shingles, and from the first one they share on, both must go on long enough
-    to hold all that they need to have in common.
+    to hold all that they need to have in common.  That depends only on the sizes of the sets and on what is left of them
+    from the shingle on.  These shapes are few, so they are compared first, and then only members whose shapes fit.
     """
     common = common_counters(sets)
 
@@ -162,12 +163,15 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
              .where("low < high").select("shingle", "main"))
     lists = materialize(lists.join(mixed, "shingle"))
     # Members of a shingle's largest group are on one side only, so they are never compared with each other.
-    x, y = lists.where(F.col("group") != F.col("main")).alias("x"), lists.alias("y")
-    once = (F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    shared = F.least("x.left", "y.left")
-    enough = 100 * shared >= percent * (F.col("x.size") + F.col("y.size") - shared)
-    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & once & enough)
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    others, shape = lists.where(F.col("group") != F.col("main")), ["shingle", "size", "left"]
+    shared = F.least("left", "left_y")
+    fits = (others.select(*shape).distinct().join(lists.select("shingle", F.col("size").alias("size_y"), F.col("left").alias("left_y")).distinct(), "shingle")
+            .where(100 * shared >= percent * (F.col("size") + F.col("size_y") - shared)))
+    x = others.join(fits, shape).select("shingle", "size_y", "left_y", F.col("id").alias("x"), F.col("group").alias("of_x"))
+    y = lists.select("shingle", F.col("size").alias("size_y"), F.col("left").alias("left_y"), F.col("id").alias("y"), F.col("group").alias("of_y"), "main")
+    once = (F.col("of_y") == F.col("main")) | (F.col("x") < F.col("y"))
+    return (x.join(y, ["shingle", "size_y", "left_y"]).where((F.col("of_x") != F.col("of_y")) & once)
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", words_each: int = 2, percent: int = 80) -> DataFrame:
