@@ -44,6 +44,9 @@ BOOSTED_PARAMS = {
     "loss": "gaussian",
 }
 
+# A boosted fit passes over its rows some 350 times; fewer rows than this aren't worth a task in every pass.
+ROWS_PER_TASK = 20_000
+
 
 @dataclass
 class Fit:
@@ -113,10 +116,20 @@ def boosted_regressor(seed: int = SEED, params: dict = BOOSTED_PARAMS) -> GBTReg
     )
 
 
+def dealt_by_size(train: DataFrame, n_rows: int) -> DataFrame:
+    """The ``n_rows`` rows of ``train`` in no more partitions than they are worth.
+
+    The table comes in as many partitions as the trips behind it needed, however few its own rows are.
+    """
+    return train.coalesce(math.ceil(n_rows / ROWS_PER_TASK) or 1)
+
+
 def fit_boosted(train: DataFrame, seed: int = SEED, params: dict = BOOSTED_PARAMS) -> Fit:
     """Gradient-boosted regression trees, by default with the pickup-model settings."""
-    model = Pipeline(stages=[tree_assembler(), boosted_regressor(seed, params)]).fit(with_factor_indexes(train))
-    return Fit("boosted_trees", model, train.count(), list(PREDICTORS))
+    n_rows = train.count()
+    rows = with_factor_indexes(dealt_by_size(train, n_rows))
+    model = Pipeline(stages=[tree_assembler(), boosted_regressor(seed, params)]).fit(rows)
+    return Fit("boosted_trees", model, n_rows, list(PREDICTORS))
 
 
 def fit_forest(train: DataFrame, seed: int = SEED) -> Fit:

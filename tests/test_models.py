@@ -152,3 +152,27 @@ def test_unseen_level_gives_no_linear_forecast(spark, fitted):
     probe = spark.createDataFrame([row], split.schema)
     got = models.scored_splits(fits["linear"], probe).first()
     assert got.forecasted_pickups is None
+
+
+def test_boosted_fit_needs_no_more_tasks_for_rows_in_many_partitions(spark, fitted):
+    """Each pass of the learner over a few hundred rows needs one task; only reading the table needs more."""
+    _, train, _ = fitted
+    context, settings = spark.sparkContext, {**models.BOOSTED_PARAMS, "n_tree": 3}
+    tracker, tasks = context.statusTracker(), {}
+    for parts in (2, 60):
+        dealt = train.repartition(parts).checkpoint()
+        context.setJobGroup(f"fit-{parts}", "boosted fit")
+        models.fit_boosted(dealt, params=settings)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        stages = {s for job in tracker.getJobIdsForGroup(f"fit-{parts}") for s in tracker.getJobInfo(job).stageIds}
+        tasks[parts] = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert 0 < tasks[60] <= tasks[2] + 3 * 60
+
+
+def test_rows_are_dealt_out_by_their_number(fitted, monkeypatch):
+    _, train, _ = fitted
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    n_rows = train.count()
+    dealt = models.dealt_by_size(train.repartition(60), n_rows)
+    assert dealt.rdd.getNumPartitions() == math.ceil(n_rows / 100) > 5
+    assert sorted(dealt.collect()) == sorted(train.collect())
